@@ -18,7 +18,8 @@ from tabwise.operators.metrics import accuracy as accuracy_of
 from tabwise.operators.metrics import classification_report, confusion_matrix
 from tabwise.plans.preparation import NonNegativeFeatures, label_name
 from tabwise.plans.selection import (
-    Comparison, compare_models as compare, feature_stages, load_model, preparation_of, save_model, score,
+    FEATURE_PREFIX, Comparison, compare_models as compare, feature_stages, load_model, preparation_of,
+    save_model, score,
     winner_reports,
 )
 from tabwise.jobs.features import fitted_preparation, split_training_file
@@ -34,7 +35,7 @@ def _obese_label(prep):
 
 def _fit_one(spark: SparkSession, folder: str, name: str, *, binary: bool = False) -> PipelineModel:
     """Fit one candidate on the training rows; the pipeline includes the preparation."""
-    prep = fitted_preparation(spark, folder)
+    prep = fitted_preparation(spark, folder).with_prefix(FEATURE_PREFIX)
     prepared = prep.transform(split_training_file(spark, folder))
     if binary:
         prepared = prepared.withColumn("label", _obese_label(prep))
@@ -213,9 +214,8 @@ def score_new_batch(spark: SparkSession, folder: str) -> DataFrame:
     model = load_model(winner_path(spark, folder))
     prep = preparation_of(model)
     new = load(spark, folder, NEW)
-    # The preparation replaces the label by its index; the given text rides along.
-    scored = score(model, new.withColumn("_given_label", F.col(LABEL))).select(
-        KEY, label_name(prep, "predict").alias("predict"), F.col("_given_label").alias("label"))
+    scored = score(model, new).select(KEY, label_name(prep, "predict").alias("predict"),
+                                      F.col(LABEL).alias("label"))
     out_dir = state_dir(spark, folder, "scored_new", names=(TRAIN, NEW))
     scored.write.mode("overwrite").parquet(f"{out_dir}/rows")
     rows = spark.read.parquet(f"{out_dir}/rows")

@@ -42,13 +42,31 @@ class PreparationModel(StatModel):
     means = param("means", "numeric answer to mean")
     labelCol = param("labelCol", "label column of the raw table")
     labels = param("labels", "label categories in index order")
+    outputPrefix = param("outputPrefix", "prefix of prepared answer columns; empty replaces them in place")
+    _defaults = {"outputPrefix": ""}
 
     def __init__(self, **kwargs):
         super().__init__(**kwargs)
 
+    def with_prefix(self, prefix: str) -> "PreparationModel":
+        """The same state writing prepared answers to ``prefix + name`` and
+        keeping the raw columns, as scoring pipelines need."""
+        params = {p.name: self.getOrDefault(p) for p in self.params if self.isDefined(p)}
+        params["outputPrefix"] = prefix
+        return PreparationModel(**params)
+
     def feature_names(self) -> list[str]:
+        """Names of the prepared answer columns in feature order."""
+        prefix = self.get("outputPrefix")
+        return [prefix + c for c in self.get("answers")]
+
+    def answer_names(self) -> list[str]:
         return list(self.get("answers"))
 
+    def categorical_names(self) -> list[str]:
+        prefix = self.get("outputPrefix")
+        return [prefix + c for c in self.get("stringAnswers")]
+
     def label_names(self) -> list[str]:
         return list(self.get("labels"))
 
@@ -60,31 +78,35 @@ class PreparationModel(StatModel):
         key, label = self.get("key"), self.get("labelCol")
         answers, strings = self.get("answers"), set(self.get("stringAnswers"))
         modes, dicts, means = self.get("modes"), self.get("dictionaries"), self.get("means")
+        prefix = self.get("outputPrefix")
         types = column_types(df)
         for c in answers:
             if c not in types:
                 raise ValueError(f"input lacks the answer column {c!r}")
-        out = [col(key)]
-        if "split" in types:
-            out.append(col("split"))
+        prepared = []
         for c in answers:
             if c in strings:
                 v = col(c).cast("string")
                 if modes.get(c) is not None:
                     v = F.coalesce(v, F.lit(modes[c]))
-                out.append(encode_expr(v, dicts[c]).alias(c, metadata=nominal_metadata(c, len(dicts[c]) + 1)))
+                meta = nominal_metadata(prefix + c, len(dicts[c]) + 1)
+                prepared.append(encode_expr(v, dicts[c]).alias(prefix + c, metadata=meta))
             else:
                 v = as_value(c, types[c]) if is_numeric(types[c]) else col(c).try_cast("double")
                 if means.get(c) is not None:
                     v = F.coalesce(v, F.lit(float(means[c])))
-                out.append(v.alias(c))
+                prepared.append(v.alias(prefix + c))
         if label in types:
-            out.append(encode_expr(col(label).cast("string"), self.get("labels"), unseen="null").alias("label"))
+            prepared.append(encode_expr(col(label).cast("string"), self.get("labels"), unseen="null").alias("label"))
         else:
-            out.append(F.lit(None).cast("double").alias("label"))
+            prepared.append(F.lit(None).cast("double").alias("label"))
+        if prefix:
+            produced = {prefix + c for c in answers} | {"label", *SCORE_COLUMNS}
+            kept = [col(c) for c in df.columns if c not in produced]
+            return df.select(*kept, *prepared)
+        head = [col(key)] + ([col("split")] if "split" in types else [])
         taken = {key, "split", label, "label", *answers, *SCORE_COLUMNS}
-        out += [col(c) for c in df.columns if c not in taken]
-        return df.select(*out)
+        return df.select(*head, *prepared, *[col(c) for c in df.columns if c not in taken])
 
 
 def fit_preparation(df: DataFrame, *, key: str, answers: Sequence[str], label: str,

@@ -22,6 +22,9 @@ from tabwise.operators.outliers import OutlierCapper
 from tabwise.operators.metrics import auc_value, classification_report, confusion_matrix
 from tabwise.plans.preparation import NonNegativeFeatures, PreparationModel, label_name
 
+#: Prefix of prepared answers inside scoring pipelines, which keep raw columns.
+FEATURE_PREFIX = "_f_"
+
 LEADERBOARD_SCHEMA = "position int, model string, metric string, train_score double, test_score double"
 
 
@@ -52,7 +55,7 @@ def feature_stages(prep: PreparationModel, prepared_train: DataFrame, scaling: s
     """
     cols = prep.feature_names()
     stages = []
-    numeric = [c for c in cols if c not in set(prep.get("stringAnswers"))]
+    numeric = [c for c in cols if c not in set(prep.categorical_names())]
     if cap_k is not None and numeric:
         capper = OutlierCapper(inputCols=numeric, k=cap_k).fit(prepared_train)
         prepared_train = capper.transform(prepared_train)
@@ -73,6 +76,7 @@ def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence
     ``metric='auc'`` candidates are ranked by the area under ROC of their
     class-1 score; otherwise by accuracy.
     """
+    prep = prep.with_prefix(FEATURE_PREFIX)
     prepared = prep.transform(data)
     if label_fn is not None:
         prepared = prepared.withColumn("label", label_fn)
