@@ -148,7 +148,7 @@ def fitted_preparation(spark: SparkSession, folder: str) -> PreparationModel:
         return PreparationModel.load(path)
     data = FE.add_split(load(spark, folder, TRAIN), KEY, seed=SPLIT_SEED)
     prep = fit_preparation(data, key=KEY, answers=answers_of(data), label=LABEL,
-                           train=data.where(F.col("split") == "train"))
+                           train=F.col("split") == "train")
     prep.write().overwrite().save(path)
     return prep
 

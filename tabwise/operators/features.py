@@ -43,20 +43,61 @@ def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                           F.col("n").cast("bigint").alias("n")))
 
 
+def _bounded_collect(df: DataFrame, bound: int):
+    rows = df.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"more than {bound} categories exceed the literal dictionary bound; "
+                         "encode with encode_by_join instead")
+    return rows
+
+
 def fit_dictionaries(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
     """Categories of each column in index order, collected for encoding."""
     chosen = resolve_columns(df, cols)
-    total = value_counts(df, chosen).count()
-    if total > MAX_LITERAL_CATEGORIES:
-        raise ValueError(
-            f"{total} categories exceed the literal dictionary bound {MAX_LITERAL_CATEGORIES}; "
-            "encode with encode_by_join instead")
-    rows = (value_counts(df, chosen)
-            .orderBy("column_name", F.col("n").desc(), "value").collect())
-    out: dict[str, list[str]] = {c: [] for c in chosen}
+    rows = _bounded_collect(value_counts(df, chosen), MAX_LITERAL_CATEGORIES)
+    counts = {c: {} for c in chosen}
     for r in rows:
-        out[r["column_name"]].append(r["value"])
-    return out
+        counts[r["column_name"]][r["value"]] = r["n"]
+    return {c: order_categories(counts[c]) for c in chosen}
+
+
+def order_categories(counts: dict[str, int]) -> list[str]:
+    """Categories by descending count, ties in code-point order."""
+    return [v for v, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))]
+
+
+def fit_modes_and_dictionaries(df: DataFrame, cols: Sequence[str], *, fill: Sequence[str] | None = None,
+                               where=None, always: Sequence[str] = ()):
+    """Modes and mode-filled dictionaries from one distributed count.
+
+    Counts per ``(column, value)``, NULL included, are collected once (they
+    are the dictionary anyway). A column's mode is its most frequent
+    non-null value, lowest in code-point order on ties; for the ``fill``
+    columns (default all) NULLs then count as the mode, which gives the
+    dictionary of the filled column. ``where`` limits the rows counted for
+    every column except those in ``always``.
+    """
+    chosen = resolve_columns(df, cols)
+    fill = set(chosen if fill is None else fill)
+    cells = []
+    for c in chosen:
+        cell = F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value"))
+        cells.append(cell if (where is None or c in always) else F.when(where, cell))
+    long = df.select(F.inline(F.filter(F.array(*cells), lambda x: x.isNotNull())))
+    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    rows = _bounded_collect(counted, MAX_LITERAL_CATEGORIES + len(chosen))
+    counts: dict[str, dict] = {c: {} for c in chosen}
+    for r in rows:
+        counts[r["column_name"]][r["value"]] = int(r["n"])
+    modes, dicts = {}, {}
+    for c in chosen:
+        present = {v: n for v, n in counts[c].items() if v is not None}
+        mode = min(present.items(), key=lambda kv: (-kv[1], kv[0]))[0] if present else None
+        modes[c] = mode
+        if c in fill and mode is not None and None in counts[c]:
+            present[mode] += counts[c][None]
+        dicts[c] = order_categories(present)
+    return modes, dicts
 
 
 def nominal_metadata(name: str, size: int) -> dict:
@@ -113,12 +154,9 @@ class CategoryEncoder(StatEstimator):
         super().__init__(inputCols=inputCols)
 
     def _fit(self, df: DataFrame) -> "CategoryEncoderModel":
-        from tabwise.operators.profile import column_modes
         cols = resolve_columns(df, self.get("inputCols"))
-        modes = column_modes(df, cols)
-        filled = df.select(*[F.coalesce(col(c), F.lit(modes[c])).alias(c) if modes.get(c) is not None
-                             else col(c) for c in cols])
-        return CategoryEncoderModel(modes=modes, dictionaries=fit_dictionaries(filled, cols))
+        modes, dicts = fit_modes_and_dictionaries(df, cols)
+        return CategoryEncoderModel(modes=modes, dictionaries=dicts)
 
 
 class CategoryEncoderModel(StatModel):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabwise.functions import (
-    as_value, col, column_types, is_numeric, is_string, missing, resolve_columns,
+    as_value, col, column_types, is_floating, is_numeric, is_string, missing, resolve_columns,
     round_half_up, simple_type, to_long,
 )
 from tabwise.operators.quantiles import (
@@ -43,20 +43,59 @@ def numeric_values(df: DataFrame, cols: Sequence[str]) -> dict:
     return {c: as_value(c, types[c]) for c in cols if is_numeric(types[c])}
 
 
+def _distinct_kind(dtype: T.DataType) -> str:
+    """Which typed long form a column's values travel in."""
+    if is_floating(dtype):
+        return "double"
+    if isinstance(dtype, (T.IntegralType, T.BooleanType, T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return "long"
+    return "string"
+
+
+def _as_kind(name: str, dtype: T.DataType, kind: str):
+    c = col(name)
+    if kind == "double":
+        return c.cast("double")
+    if kind == "long":
+        if isinstance(dtype, T.TimestampType):
+            return F.unix_micros(c)
+        if isinstance(dtype, T.TimestampNTZType):
+            return F.unix_micros(c.cast("timestamp"))
+        if isinstance(dtype, T.DateType):
+            return F.unix_date(c).cast("long")
+        return c.cast("long")
+    return c if is_string(dtype) else c.cast("string")
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, *,
                     null_as_value: bool = True) -> DataFrame:
     """Exact distinct values per column; NULL counts as one value if present
-    and ``null_as_value`` is set. NaN is an ordinary value."""
+    and ``null_as_value`` is set. NaN is an ordinary value and -0.0 equals 0.0.
+
+    Cells go to long form ``(column, value)``, one form per value kind
+    (double, 64-bit integer, text) so no value is cast to text, and are
+    de-duplicated with map-side combining: each shuffle carries distinct
+    values only, and a wide table is not copied once per column into one
+    very wide ``Expand``.
+    """
+    types = column_types(df)
     chosen = resolve_columns(df, cols)
-    aggs, fields = [], {}
+    groups: dict[str, list[int]] = {}
     for i, c in enumerate(chosen):
-        aggs.append(F.count_distinct(col(c)).alias(f"d{i}"))
-        aggs.append(F.max(col(c).isNull().cast("int")).alias(f"n{i}"))
-    one = df.agg(*aggs)
-    for i, c in enumerate(chosen):
-        extra = F.coalesce(F.col(f"n{i}"), F.lit(0)) if null_as_value else F.lit(0)
-        fields[c] = F.struct((F.col(f"d{i}") + extra).cast("bigint").alias("distinct_count"))
-    return to_long(one, fields)
+        groups.setdefault(_distinct_kind(types[c]), []).append(i)
+    parts = []
+    for kind, idx in groups.items():
+        cells = [F.struct(F.lit(i).alias("k"), _as_kind(chosen[i], types[chosen[i]], kind).alias("v")) for i in idx]
+        long = df.select(F.inline(F.array(*cells)))
+        if not null_as_value:
+            long = long.where(F.col("v").isNotNull())
+        parts.append(long.distinct().groupBy("k").agg(F.count(F.lit(1)).alias("distinct_count")))
+    per = parts[0]
+    for p in parts[1:]:
+        per = per.unionByName(p)
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(chosen)], "k int, column_name string")
+    return (names.join(F.broadcast(per), "k", "left").orderBy("k")
+                 .select("column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")))
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, *,

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.functions import as_value, col, column_types, is_numeric, is_string
-from tabwise.operators.features import encode_expr, fit_dictionaries, nominal_metadata
-from tabwise.operators.profile import column_modes
+from tabwise.operators.features import encode_expr, fit_modes_and_dictionaries, nominal_metadata
 from tabwise.operators.stateful import StatModel, param
 
 #: Columns written by scoring; removed before a model is applied again.
@@ -110,28 +109,27 @@ class PreparationModel(StatModel):
 
 
 def fit_preparation(df: DataFrame, *, key: str, answers: Sequence[str], label: str,
-                    train: DataFrame | None = None) -> PreparationModel:
-    """Fit the preparation.
-
-    ``df`` holds every labelled row (for the label dictionary); ``train``
-    (default ``df``) holds the training rows that the fills and answer
-    dictionaries are learned from. Three distributed passes: modes, answer
-    dictionaries, means.
+                    train=None) -> PreparationModel:
+    """Fit the preparation in two passes over ``df``.
+
+    ``df`` holds every labelled row (for the label dictionary); ``train`` is
+    a boolean column selecting the training rows that the fills and answer
+    dictionaries are learned from (default: all rows). One pass counts
+    category values (the dictionaries must reach the driver anyway), the
+    other averages the numeric answers.
     """
-    train = df if train is None else train
     types = column_types(df)
     strings = [c for c in answers if is_string(types[c])]
     numbers = [c for c in answers if c not in strings]
-    modes = column_modes(train, strings) if strings else {}
-    filled = train.select(*[F.coalesce(col(c), F.lit(modes[c])).alias(c) if modes.get(c) is not None
-                            else col(c) for c in strings])
-    dicts = fit_dictionaries(filled, strings) if strings else {}
+    modes, dicts = fit_modes_and_dictionaries(df, strings + [label], fill=strings, where=train, always=[label])
+    labels = dicts.pop(label)
+    modes.pop(label)
     means = {}
     if numbers:
-        row = train.agg(*[F.avg(as_value(c, types[c]) if is_numeric(types[c]) else col(c).try_cast("double"))
-                          .alias(f"m{i}") for i, c in enumerate(numbers)]).first()
+        rows = df if train is None else df.where(train)
+        row = rows.agg(*[F.avg(as_value(c, types[c]) if is_numeric(types[c]) else col(c).try_cast("double"))
+                         .alias(f"m{i}") for i, c in enumerate(numbers)]).first()
         means = {c: row[f"m{i}"] for i, c in enumerate(numbers)}
-    labels = fit_dictionaries(df.select(col(label).cast("string").alias(label)), [label])[label]
     return PreparationModel(key=key, answers=list(answers), stringAnswers=strings, modes=modes,
                             dictionaries=dicts, means=means, labelCol=label, labels=labels)
 
