@@ -1,15 +1,20 @@
 """Category dictionaries, encoding, scaling, assembly and the keyed split.
 
 Dictionaries map each category to a 0-based index, most frequent first and
-ties in code-point order. They are fitted with one distributed count per
-``(column, value)`` and applied as map literals, so encoding is a single
-projection with no join. Encoded columns carry ML nominal metadata, so tree
-models treat them as categories. Values absent from a dictionary get the
-index equal to its size.
+ties in code-point order, fitted with one distributed count per
+``(column, value)``. The most frequent categories of a column (up to
+``head_size``) are applied as an in-plan map literal: one projection, no
+join. A column with more categories keeps the rest, its tail, as a
+dictionary table indexed by a distributed ranking; only rows holding a tail
+value are joined to it, and every other row carries a spread-out key that
+matches nothing, so a hot category never lands in one task. Encoded columns
+carry ML nominal metadata, so tree models treat them as categories. Values
+absent from a dictionary get the index equal to its size.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -22,9 +27,13 @@ from tabwise.operators.profile import value_counts
 from tabwise.operators.ranking import global_rank
 from tabwise.operators.stateful import StatEstimator, StatModel, param
 
-#: Largest dictionary applied as an in-plan literal; larger dictionaries are
-#: applied with a join against the dictionary table instead.
-MAX_LITERAL_CATEGORIES = 50_000
+#: Categories per column applied as an in-plan literal; the rest of a
+#: column's dictionary becomes a table.
+HEAD_SIZE = 20_000
+#: Tail dictionaries up to this many rows are broadcast to the join.
+BROADCAST_TAIL_ROWS = 2_000_000
+#: Distinct non-matching keys that rows without a tail value are spread over.
+_SPREAD = 4096
 
 
 def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -43,40 +52,28 @@ def category_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                           F.col("n").cast("bigint").alias("n")))
 
 
-def _bounded_collect(df: DataFrame, bound: int):
-    rows = df.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"more than {bound} categories exceed the literal dictionary bound; "
-                         "encode with encode_by_join instead")
-    return rows
-
-
-def fit_dictionaries(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Categories of each column in index order, collected for encoding."""
-    chosen = resolve_columns(df, cols)
-    rows = _bounded_collect(value_counts(df, chosen), MAX_LITERAL_CATEGORIES)
-    counts = {c: {} for c in chosen}
-    for r in rows:
-        counts[r["column_name"]][r["value"]] = r["n"]
-    return {c: order_categories(counts[c]) for c in chosen}
-
-
 def order_categories(counts: dict[str, int]) -> list[str]:
     """Categories by descending count, ties in code-point order."""
     return [v for v, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))]
 
 
 def fit_modes_and_dictionaries(df: DataFrame, cols: Sequence[str], *, fill: Sequence[str] | None = None,
-                               where=None, always: Sequence[str] = ()):
+                               where=None, always: Sequence[str] = (), head_size: int = HEAD_SIZE,
+                               tail_dir: str | None = None):
     """Modes and mode-filled dictionaries from one distributed count.
 
-    Counts per ``(column, value)``, NULL included, are collected once (they
-    are the dictionary anyway). A column's mode is its most frequent
+    Returns ``(modes, heads, tails)``. A column's mode is its most frequent
     non-null value, lowest in code-point order on ties; for the ``fill``
     columns (default all) NULLs then count as the mode, which gives the
-    dictionary of the filled column. ``where`` limits the rows counted for
-    every column except those in ``always``.
+    dictionary of the filled column. ``heads`` holds each column's first
+    ``head_size`` categories in index order; ``tails`` maps a column with
+    more categories to ``{"path", "size"}`` of a table ``(value, idx)``
+    holding the rest, written under ``tail_dir``. ``where`` limits the rows
+    counted for every column except those in ``always``.
     """
+    from tabwise.session import work_dir
+
+    work_dir(df.sparkSession)
     chosen = resolve_columns(df, cols)
     fill = set(chosen if fill is None else fill)
     cells = []
@@ -84,20 +81,108 @@ def fit_modes_and_dictionaries(df: DataFrame, cols: Sequence[str], *, fill: Sequ
         cell = F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value"))
         cells.append(cell if (where is None or c in always) else F.when(where, cell))
     long = df.select(F.inline(F.filter(F.array(*cells), lambda x: x.isNotNull())))
-    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    rows = _bounded_collect(counted, MAX_LITERAL_CATEGORIES + len(chosen))
+    counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    sizes = {r["column_name"]: int(r["m"]) for r in
+             counted.groupBy("column_name").agg(F.count(F.lit(1)).alias("m")).collect()}
+    small = [c for c in chosen if sizes.get(c, 0) <= head_size + 1]
+    large = [c for c in chosen if c not in small]
     counts: dict[str, dict] = {c: {} for c in chosen}
-    for r in rows:
-        counts[r["column_name"]][r["value"]] = int(r["n"])
-    modes, dicts = {}, {}
-    for c in chosen:
+    if small:
+        for r in counted.where(F.col("column_name").isin(small)).collect():
+            counts[r["column_name"]][r["value"]] = int(r["n"])
+    modes, heads, tails = {}, {}, {}
+    for c in small:
         present = {v: n for v, n in counts[c].items() if v is not None}
         mode = min(present.items(), key=lambda kv: (-kv[1], kv[0]))[0] if present else None
         modes[c] = mode
         if c in fill and mode is not None and None in counts[c]:
             present[mode] += counts[c][None]
-        dicts[c] = order_categories(present)
-    return modes, dicts
+        heads[c] = order_categories(present)
+    for c in large:
+        modes[c], heads[c], tails[c] = _split_dictionary(counted, c, c in fill, head_size, tail_dir)
+    return modes, heads, tails
+
+
+def _split_dictionary(counted: DataFrame, c: str, fill: bool, head_size: int, tail_dir: str | None):
+    """Mode, literal head and tail table of one column with many categories."""
+    from tabwise.session import new_run_dir
+
+    mine = counted.where(F.col("column_name") == c)
+    present = mine.where(F.col("value").isNotNull())
+    best = present.agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value")))).first()[0]
+    mode = best["value"] if best is not None else None
+    nulls = mine.where(F.col("value").isNull()).agg(F.sum("n")).first()[0] or 0
+    filled = present
+    if fill and mode is not None and nulls:
+        filled = present.withColumn("n", F.col("n") + F.when(F.col("value") == mode, F.lit(nulls)).otherwise(0))
+    head = [r["value"] for r in filled.orderBy(F.col("n").desc(), F.col("value")).limit(head_size).collect()]
+    tail = filled.join(filled.sparkSession.createDataFrame([(v,) for v in head], "value string"), "value",
+                       "left_anti")
+    ranked = global_rank(tail, [F.col("n").desc(), F.col("value")])
+    path = f"{tail_dir or new_run_dir(counted.sparkSession, 'dictionaries')}/{hashlib.md5(c.encode()).hexdigest()}"
+    ranked.select("value", (F.col("rank") - 1 + len(head)).cast("double").alias("idx")) \
+          .write.mode("overwrite").parquet(path)
+    size = len(head) + ranked.count()
+    return mode, head, {"path": path, "size": size}
+
+
+def fit_dictionaries(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Literal dictionaries of columns with at most ``HEAD_SIZE`` categories."""
+    _, heads, tails = fit_modes_and_dictionaries(df, cols, fill=[])
+    if tails:
+        raise ValueError(f"columns {sorted(tails)} have more than {HEAD_SIZE} categories; "
+                         "use fit_modes_and_dictionaries and encode_columns")
+    return heads
+
+
+def encode_columns(df: DataFrame, values: dict[str, Column], heads: dict, tails: dict, *,
+                   unseen: dict[str, str] | None = None, metadata: dict[str, dict] | None = None,
+                   names: dict[str, str] | None = None) -> DataFrame:
+    """Add the encoded index of each ``values`` expression as a double column.
+
+    ``values`` maps an output name to the (already mode-filled) text to
+    encode; ``heads``/``tails`` are the dictionaries by output name. Head
+    categories come from a literal map; tail values from a join with the
+    tail table, which only rows holding a tail value take part in.
+    """
+    unseen = unseen or {}
+    metadata = metadata or {}
+    out = df
+    for name, v in values.items():
+        head = heads[name]
+        tail = tails.get(name)
+        size = tail["size"] if tail else len(head)
+        miss = "null" if unseen.get(name) == "null" else "extra"
+        idx = encode_expr(v, head, unseen="null")
+        if tail is None:
+            enc = idx if miss == "null" else F.when(v.isNotNull(), F.coalesce(idx, F.lit(float(size))))
+            out = out.withColumn(name, enc)
+        else:
+            out = _join_tail(out, name, v, idx, tail, miss)
+        if name in metadata:
+            out = out.withColumn(name, col(name).alias(name, metadata=metadata[name]))
+    return out
+
+
+def _join_tail(df: DataFrame, name: str, v: Column, idx: Column, tail: dict, miss: str) -> DataFrame:
+    spark = df.sparkSession
+    table = spark.read.parquet(tail["path"]).select(F.col("value").alias(f"_tv_{name}"),
+                                                    F.col("idx").alias(f"_ti_{name}"))
+    needs = idx.isNull() & v.isNotNull()
+    # Rows that need no lookup get a key that matches nothing, spread over
+    # many values so they do not pile into one task.
+    spread = F.concat(F.lit("\u0000"), (F.abs(F.xxhash64(*[col(c) for c in df.columns])) % _SPREAD).cast("string"))
+    staged = df.withColumn(f"_hi_{name}", idx).withColumn(f"_tk_{name}", F.when(needs, v).otherwise(spread)) \
+               .withColumn(f"_nn_{name}", v.isNotNull())
+    small = table.limit(BROADCAST_TAIL_ROWS + 1).count() <= BROADCAST_TAIL_ROWS
+    joined = staged.join(F.broadcast(table) if small else table,
+                         F.col(f"_tk_{name}") == F.col(f"_tv_{name}"), "left")
+    found = F.coalesce(F.col(f"_hi_{name}"), F.col(f"_ti_{name}"))
+    enc = found if miss == "null" else F.when(F.col(f"_nn_{name}"), F.coalesce(found, F.lit(float(tail["size"]))))
+    out = [enc.alias(name) if c == name else col(c) for c in df.columns]
+    if name not in df.columns:
+        out.append(enc.alias(name))
+    return joined.select(*out)
 
 
 def nominal_metadata(name: str, size: int) -> dict:
@@ -118,73 +203,56 @@ def encode_expr(c: Column, categories: Sequence[str], *, unseen: str = "extra")
     return mapped
 
 
-def encode_by_join(df: DataFrame, dictionary: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Encode string ``cols`` by joining to a dictionary table
-    ``(column_name, category, idx)`` of any size.
-
-    Used when a dictionary is too large for an in-plan literal. The join is
-    a sort-merge join with adaptive skew splitting, so a category held by a
-    large share of rows is split across tasks.
-    """
-    sizes = {r["column_name"]: int(r["size"]) for r in
-             dictionary.groupBy("column_name").agg(F.count("*").alias("size")).collect()}
-    out = df
-    for c in cols:
-        d = (dictionary.where(F.col("column_name") == c)
-                       .select(F.col("category").alias(f"_cat_{c}"), F.col("idx").cast("double").alias(f"_idx_{c}")))
-        size = float(sizes.get(c, 0))
-        out = (out.join(d, col(c) == F.col(f"_cat_{c}"), "left")
-                  .withColumn(c, F.when(col(c).isNotNull(), F.coalesce(F.col(f"_idx_{c}"), F.lit(size))))
-                  .drop(f"_cat_{c}", f"_idx_{c}"))
-    return out
-
-
 class CategoryEncoder(StatEstimator):
     """Mode-fills and index-encodes string columns in place.
 
     Fitting learns each column's mode and, after NULLs become the mode, its
-    dictionary. Use :meth:`CategoryEncoderModel.without_fill` to apply the
-    dictionaries while keeping NULLs in some columns (such as a label).
+    dictionary, in one distributed count. Use
+    :meth:`CategoryEncoderModel.without_fill` to apply the dictionaries
+    while keeping NULLs in some columns (such as a label).
     """
 
     inputCols = param("inputCols", "string columns to encode")
-    _defaults = {}
+    headSize = param("headSize", "categories per column kept as literals")
+    _defaults = {"headSize": HEAD_SIZE}
 
-    def __init__(self, inputCols: list[str] | None = None):
-        super().__init__(inputCols=inputCols)
+    def __init__(self, inputCols: list[str] | None = None, headSize: int | None = None):
+        super().__init__(inputCols=inputCols, headSize=headSize)
 
     def _fit(self, df: DataFrame) -> "CategoryEncoderModel":
         cols = resolve_columns(df, self.get("inputCols"))
-        modes, dicts = fit_modes_and_dictionaries(df, cols)
-        return CategoryEncoderModel(modes=modes, dictionaries=dicts)
+        modes, heads, tails = fit_modes_and_dictionaries(df, cols, head_size=self.get("headSize"))
+        return CategoryEncoderModel(modes=modes, dictionaries=heads, tails=tails)
 
 
 class CategoryEncoderModel(StatModel):
-    """Applies learned modes and dictionaries: one projection, no join."""
+    """Applies learned modes and dictionaries in place."""
 
     modes = param("modes", "column name to mode")
-    dictionaries = param("dictionaries", "column name to categories in index order")
+    dictionaries = param("dictionaries", "column name to head categories in index order")
+    tails = param("tails", "column name to the tail dictionary table and total size")
+    _defaults = {"tails": {}}
 
-    def __init__(self, modes: dict | None = None, dictionaries: dict | None = None):
-        super().__init__(modes=modes, dictionaries=dictionaries)
+    def __init__(self, modes: dict | None = None, dictionaries: dict | None = None, tails: dict | None = None):
+        super().__init__(modes=modes, dictionaries=dictionaries, tails=tails)
 
     def without_fill(self, cols) -> "CategoryEncoderModel":
         """The same dictionaries with no mode fill for ``cols``."""
         modes = {k: v for k, v in self.get("modes").items() if k not in set(cols)}
-        return CategoryEncoderModel(modes=modes, dictionaries=self.get("dictionaries"))
+        return CategoryEncoderModel(modes=modes, dictionaries=self.get("dictionaries"), tails=self.get("tails"))
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        modes, dicts = self.get("modes"), self.get("dictionaries")
-        out = []
+        modes, heads, tails = self.get("modes"), self.get("dictionaries"), self.get("tails")
+        values, meta = {}, {}
         for c in df.columns:
-            if c in dicts:
-                v = col(c)
+            if c in heads:
+                v = col(c).cast("string")
                 if modes.get(c) is not None:
                     v = F.coalesce(v, F.lit(modes[c]))
-                out.append(encode_expr(v, dicts[c]).alias(c, metadata=nominal_metadata(c, len(dicts[c]) + 1)))
-            else:
-                out.append(col(c))
-        return df.select(*out)
+                values[c] = v
+                size = tails[c]["size"] if c in tails else len(heads[c])
+                meta[c] = nominal_metadata(c, size + 1)
+        return encode_columns(df, values, heads, tails, metadata=meta)
 
 
 class ColumnScaler(StatEstimator):

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.functions import as_value, col, column_types, is_numeric, is_string
-from tabwise.operators.features import encode_expr, fit_modes_and_dictionaries, nominal_metadata
+from tabwise.operators.features import (
+    HEAD_SIZE, encode_columns, fit_modes_and_dictionaries, nominal_metadata,
+)
 from tabwise.operators.stateful import StatModel, param
 
 #: Columns written by scoring; removed before a model is applied again.
@@ -41,8 +43,9 @@ class PreparationModel(StatModel):
     means = param("means", "numeric answer to mean")
     labelCol = param("labelCol", "label column of the raw table")
     labels = param("labels", "label categories in index order")
+    tails = param("tails", "column name to the tail dictionary table and total size")
     outputPrefix = param("outputPrefix", "prefix of prepared answer columns; empty replaces them in place")
-    _defaults = {"outputPrefix": ""}
+    _defaults = {"outputPrefix": "", "tails": {}}
 
     def __init__(self, **kwargs):
         super().__init__(**kwargs)
@@ -69,14 +72,18 @@ class PreparationModel(StatModel):
     def label_names(self) -> list[str]:
         return list(self.get("labels"))
 
+    def dictionary_size(self, name: str) -> int:
+        tails = self.get("tails")
+        return tails[name]["size"] if name in tails else len(self.get("dictionaries")[name])
+
     def max_category_count(self) -> int:
-        dicts = self.get("dictionaries")
-        return max([len(v) + 1 for v in dicts.values()] or [2])
+        return max([self.dictionary_size(c) + 1 for c in self.get("stringAnswers")] or [2])
 
     def _transform(self, df: DataFrame) -> DataFrame:
         key, label = self.get("key"), self.get("labelCol")
         answers, strings = self.get("answers"), set(self.get("stringAnswers"))
         modes, dicts, means = self.get("modes"), self.get("dictionaries"), self.get("means")
+        tails = self.get("tails")
         prefix = self.get("outputPrefix")
         types = column_types(df)
         for c in answers:
@@ -88,28 +95,34 @@ class PreparationModel(StatModel):
                 v = col(c).cast("string")
                 if modes.get(c) is not None:
                     v = F.coalesce(v, F.lit(modes[c]))
-                meta = nominal_metadata(prefix + c, len(dicts[c]) + 1)
-                prepared.append(encode_expr(v, dicts[c]).alias(prefix + c, metadata=meta))
             else:
                 v = as_value(c, types[c]) if is_numeric(types[c]) else col(c).try_cast("double")
                 if means.get(c) is not None:
                     v = F.coalesce(v, F.lit(float(means[c])))
-                prepared.append(v.alias(prefix + c))
-        if label in types:
-            prepared.append(encode_expr(col(label).cast("string"), self.get("labels"), unseen="null").alias("label"))
-        else:
-            prepared.append(F.lit(None).cast("double").alias("label"))
+            prepared.append(v.alias(prefix + c))
+        raw_label = col(label).cast("string") if label in types else F.lit(None).cast("string")
+        prepared.append(raw_label.alias("label"))
         if prefix:
             produced = {prefix + c for c in answers} | {"label", *SCORE_COLUMNS}
-            kept = [col(c) for c in df.columns if c not in produced]
-            return df.select(*kept, *prepared)
-        head = [col(key)] + ([col("split")] if "split" in types else [])
-        taken = {key, "split", label, "label", *answers, *SCORE_COLUMNS}
-        return df.select(*head, *prepared, *[col(c) for c in df.columns if c not in taken])
+            staged = df.select(*[col(c) for c in df.columns if c not in produced], *prepared)
+        else:
+            head = [col(key)] + ([col("split")] if "split" in types else [])
+            taken = {key, "split", label, "label", *answers, *SCORE_COLUMNS}
+            staged = df.select(*head, *prepared, *[col(c) for c in df.columns if c not in taken])
+        names = {prefix + c: c for c in answers if c in strings}
+        values = {n: col(n) for n in names}
+        values["label"] = col("label")
+        heads = {n: dicts[c] for n, c in names.items()}
+        heads["label"] = self.get("labels")
+        tail_of = {n: tails[c] for n, c in names.items() if c in tails}
+        if label in tails:
+            tail_of["label"] = tails[label]
+        meta = {n: nominal_metadata(n, self.dictionary_size(c) + 1) for n, c in names.items()}
+        return encode_columns(staged, values, heads, tail_of, unseen={"label": "null"}, metadata=meta)
 
 
 def fit_preparation(df: DataFrame, *, key: str, answers: Sequence[str], label: str,
-                    train=None) -> PreparationModel:
+                    train=None, head_size: int = HEAD_SIZE) -> PreparationModel:
     """Fit the preparation in two passes over ``df``.
 
     ``df`` holds every labelled row (for the label dictionary); ``train`` is
@@ -121,7 +134,8 @@ def fit_preparation(df: DataFrame, *, key: str, answers: Sequence[str], label: s
     types = column_types(df)
     strings = [c for c in answers if is_string(types[c])]
     numbers = [c for c in answers if c not in strings]
-    modes, dicts = fit_modes_and_dictionaries(df, strings + [label], fill=strings, where=train, always=[label])
+    modes, dicts, tails = fit_modes_and_dictionaries(df, strings + [label], fill=strings, where=train,
+                                                     always=[label], head_size=head_size)
     labels = dicts.pop(label)
     modes.pop(label)
     means = {}
@@ -131,7 +145,7 @@ def fit_preparation(df: DataFrame, *, key: str, answers: Sequence[str], label: s
                          .alias(f"m{i}") for i, c in enumerate(numbers)]).first()
         means = {c: row[f"m{i}"] for i, c in enumerate(numbers)}
     return PreparationModel(key=key, answers=list(answers), stringAnswers=strings, modes=modes,
-                            dictionaries=dicts, means=means, labelCol=label, labels=labels)
+                            dictionaries=dicts, means=means, labelCol=label, labels=labels, tails=tails)
 
 
 class NonNegativeFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):

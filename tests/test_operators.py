@@ -190,3 +190,33 @@ def test_profile_job_count_does_not_grow_with_width(spark):
         return len(tracker.getJobIdsForGroup(group))
 
     assert jobs(wide) <= jobs(narrow) + 1
+
+
+def test_tail_dictionaries_encode_exactly_like_literals(spark, small_dir):
+    train = spark.read.parquet(f"{small_dir}/survey_train.parquet")
+    new = spark.read.parquet(f"{small_dir}/survey_new.parquet")
+    cols = ["Gender", "CAEC", "MTRANS", "NObeyesdad"]
+    literal = features.CategoryEncoder(inputCols=cols).fit(train)
+    split = features.CategoryEncoder(inputCols=cols, headSize=2).fit(train)
+    assert set(split.get("tails")) == set(cols) and not literal.get("tails")
+    for df in (train, new):
+        a = literal.transform(df).select("_c0", *cols).orderBy("_c0").collect()
+        b = split.transform(df).select("_c0", *cols).orderBy("_c0").collect()
+        assert a == b
+
+
+def test_preparation_with_tail_dictionaries_matches(spark, small_dir):
+    from tabwise.plans.preparation import fit_preparation
+    data = features.add_split(spark.read.parquet(f"{small_dir}/survey_train.parquet"), "_c0")
+    answers = [c for c in data.columns if c not in ("_c0", "site_id", "submitted_at", "NObeyesdad", "split")]
+    train = F.col("split") == "train"
+    full = fit_preparation(data, key="_c0", answers=answers, label="NObeyesdad", train=train)
+    tiny = fit_preparation(data, key="_c0", answers=answers, label="NObeyesdad", train=train, head_size=3)
+    assert tiny.get("tails") and tiny.max_category_count() == full.max_category_count()
+    a = full.transform(data).orderBy("_c0", "split").collect()
+    b = tiny.transform(data).orderBy("_c0", "split").collect()
+    assert a == b
+    new = spark.read.parquet(f"{small_dir}/survey_new.parquet")
+    a = full.with_prefix("_f_").transform(new).orderBy("_c0").collect()
+    b = tiny.with_prefix("_f_").transform(new).orderBy("_c0").collect()
+    assert a == b
