@@ -150,3 +150,49 @@ PROFILE_DRIFT_TRAIN_NEW_SQL = " UNION ALL ".join(
     f"(SELECT count(*) FILTER (WHERE {sql_missing(c)}) / nullif(CAST(count(*) AS DOUBLE), 0) FROM survey_train) "
     f"AS train_missing_share, (SELECT count(*) FILTER (WHERE {sql_missing(c)}) / nullif(CAST(count(*) AS DOUBLE), 0) "
     f"FROM survey_new) AS new_missing_share" for c in DOUBLE_ANSWERS)
+
+
+#: Body-mass-index bands behind the weight classes: upper bounds in kg/m².
+BMI_BANDS = ((18.5, "Insufficient_Weight"), (25.0, "Normal_Weight"), (27.5, "Overweight_Level_I"),
+             (30.0, "Overweight_Level_II"), (35.0, "Obesity_Type_I"), (40.0, "Obesity_Type_II"))
+TOP_BMI_CLASS = "Obesity_Type_III"
+#: Heights (m) and weights (kg) outside these open ranges are entry slips.
+PLAUSIBLE_HEIGHT = (0.0, 3.0)
+PLAUSIBLE_WEIGHT = (0.0, 400.0)
+
+
+def bmi_band(bmi):
+    expr = None
+    for bound, name in BMI_BANDS:
+        cond = bmi < F.lit(bound)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr.otherwise(F.lit(TOP_BMI_CLASS))
+
+
+def label_bmi_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label: rows with a plausible height and weight, how many of them
+    carry the class their body-mass index implies, and that share.
+
+    A label audit: the weight classes follow BMI bands, so rows that
+    disagree point at mislabelled answers or entry slips.
+    """
+    df = load(spark, folder, TRAIN)
+    h, w = as_value("Height", column_types(df)["Height"]), as_value("Weight", column_types(df)["Weight"])
+    usable = (h > PLAUSIBLE_HEIGHT[0]) & (h < PLAUSIBLE_HEIGHT[1]) & (w > PLAUSIBLE_WEIGHT[0]) & \
+             (w < PLAUSIBLE_WEIGHT[1]) & col(LABEL).isNotNull()
+    rows = df.where(usable).select(col(LABEL).alias("label"), bmi_band(w / (h * h)).alias("band"))
+    return rows.groupBy("label").agg(F.count(F.lit(1)).alias("rows"),
+                                     F.count_if(F.col("band") == F.col("label")).alias("agreeing")) \
+               .select("label", "rows", "agreeing",
+                       (F.col("agreeing") / F.col("rows")).alias("share"))
+
+
+LABEL_BMI_AGREEMENT_SQL = (
+    "SELECT label, count(*) AS rows, count(*) FILTER (WHERE band = label) AS agreeing, "
+    "count(*) FILTER (WHERE band = label) / CAST(count(*) AS DOUBLE) AS share FROM ("
+    "SELECT NObeyesdad AS label, CASE WHEN bmi < 18.5 THEN 'Insufficient_Weight' WHEN bmi < 25 THEN 'Normal_Weight' "
+    "WHEN bmi < 27.5 THEN 'Overweight_Level_I' WHEN bmi < 30 THEN 'Overweight_Level_II' "
+    "WHEN bmi < 35 THEN 'Obesity_Type_I' WHEN bmi < 40 THEN 'Obesity_Type_II' ELSE 'Obesity_Type_III' END AS band "
+    "FROM (SELECT NObeyesdad, Weight / (Height * Height) AS bmi FROM survey_train WHERE Height > 0 AND Height < 3 "
+    "AND Weight > 0 AND Weight < 400 AND NOT isnan(Height) AND NOT isnan(Weight) AND NObeyesdad IS NOT NULL)) "
+    "GROUP BY label")

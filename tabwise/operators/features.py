@@ -355,14 +355,29 @@ def _is_array(df: DataFrame, name: str) -> bool:
     return isinstance(column_types(df)[name], ArrayType)
 
 
+def smallest_keys(df: DataFrame, key: str, n: int) -> list:
+    """The ``n`` smallest distinct non-null keys.
+
+    A top-k over rows (per partition, then merged) is widened until it holds
+    ``n`` distinct keys, so repeated rows never force a full de-duplication.
+    """
+    want = max(n, 1) * 2
+    while True:
+        rows = df.select(col(key).alias("k")).where(F.col("k").isNotNull()).orderBy("k").limit(want).collect()
+        keys = sorted({r["k"] for r in rows})
+        if len(keys) >= n or len(rows) < want:
+            return keys[:n]
+        want *= 4
+
+
 def feature_preview(df: DataFrame, key: str, n: int = 5, features: str = "features") -> DataFrame:
     """``(key, pos, value)`` for the vectors of the ``n`` smallest distinct keys."""
     c = col(features)
     arr = c if _is_array(df, features) else vector_to_array(c)
-    first = df.select(col(key).alias(key), arr.alias("_arr")).dropDuplicates([key]) \
-              .orderBy(col(key)).limit(n)
-    return first.select(col(key), F.posexplode("_arr").alias("pos", "value")) \
-                .select(col(key), F.col("pos").cast("int"), F.col("value").cast("double"))
+    keys = smallest_keys(df, key, n)
+    picked = df.where(col(key).isin(keys)).select(col(key).alias(key), arr.alias("_arr")).dropDuplicates([key])
+    return picked.select(col(key), F.posexplode("_arr").alias("pos", "value")) \
+                 .select(col(key), F.col("pos").cast("int"), F.col("value").cast("double"))
 
 
 def add_split(df: DataFrame, key: str, *, seed: int = 707, train_share: int = 8000,

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tabwise.functions import col
 
-#: Bound on the number of classes a dense confusion matrix is built for.
-MAX_CLASSES = 10_000
+#: Bound on the number of classes a dense confusion matrix is built for
+#: (the matrix has the square of it in cells).
+MAX_CLASSES = 1_000
 
 
 def accuracy(df: DataFrame, label: str = "label", predict: str = "predict") -> DataFrame:
@@ -50,7 +51,10 @@ def confusion_matrix(df: DataFrame, label: str = "label", predict: str = "predic
     classes = sorted((r[0] for r in seen), key=lambda v: (v is None, v))
     spark = df.sparkSession
     dtype = counts.schema["label"].dataType.simpleString()
-    grid = spark.createDataFrame([(a, b) for a in classes for b in classes], f"label {dtype}, predict {dtype}")
+    # One row per class; the executors expand each into its matrix row.
+    rows = spark.createDataFrame([(c,) for c in classes], f"label {dtype}")
+    others = F.array(*[F.lit(c).cast(dtype) for c in classes])
+    grid = rows.select("label", F.explode(others).alias("predict"))
     return (grid.join(F.broadcast(counts), ["label", "predict"], "left")
                 .select("label", "predict", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 

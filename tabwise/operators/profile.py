@@ -80,6 +80,8 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, *,
     """
     types = column_types(df)
     chosen = resolve_columns(df, cols)
+    if not chosen:
+        return df.sparkSession.createDataFrame([], "column_name string, distinct_count bigint")
     groups: dict[str, list[int]] = {}
     for i, c in enumerate(chosen):
         groups.setdefault(_distinct_kind(types[c]), []).append(i)

@@ -68,6 +68,7 @@ JOBS = {
     "new_batch_schema_check": (checks.new_batch_schema_check, checks.NEW_BATCH_SCHEMA_CHECK_SQL),
     "class_share_by_site": (checks.class_share_by_site, checks.CLASS_SHARE_BY_SITE_SQL),
     "profile_drift_train_new": (checks.profile_drift_train_new, checks.PROFILE_DRIFT_TRAIN_NEW_SQL),
+    "label_bmi_agreement": (checks.label_bmi_agreement, checks.LABEL_BMI_AGREEMENT_SQL),
 }
 
 
