@@ -153,7 +153,7 @@ PROFILE_DRIFT_TRAIN_NEW_SQL = " UNION ALL ".join(
 
 
 #: Body-mass-index bands behind the weight classes: upper bounds in kg/m².
-BMI_BANDS = ((18.5, "Insufficient_Weight"), (25.0, "Normal_Weight"), (27.5, "Overweight_Level_I"),
+BMI_BANDS = ((18.5, "Insufficient_Weight"), (25.0, "Normal_Weight"), (27.0, "Overweight_Level_I"),
              (30.0, "Overweight_Level_II"), (35.0, "Obesity_Type_I"), (40.0, "Obesity_Type_II"))
 TOP_BMI_CLASS = "Obesity_Type_III"
 #: Heights (m) and weights (kg) outside these open ranges are entry slips.
@@ -191,7 +191,7 @@ LABEL_BMI_AGREEMENT_SQL = (
     "SELECT label, count(*) AS rows, count(*) FILTER (WHERE band = label) AS agreeing, "
     "count(*) FILTER (WHERE band = label) / CAST(count(*) AS DOUBLE) AS share FROM ("
     "SELECT NObeyesdad AS label, CASE WHEN bmi < 18.5 THEN 'Insufficient_Weight' WHEN bmi < 25 THEN 'Normal_Weight' "
-    "WHEN bmi < 27.5 THEN 'Overweight_Level_I' WHEN bmi < 30 THEN 'Overweight_Level_II' "
+    "WHEN bmi < 27 THEN 'Overweight_Level_I' WHEN bmi < 30 THEN 'Overweight_Level_II' "
     "WHEN bmi < 35 THEN 'Obesity_Type_I' WHEN bmi < 40 THEN 'Obesity_Type_II' ELSE 'Obesity_Type_III' END AS band "
     "FROM (SELECT NObeyesdad, Weight / (Height * Height) AS bmi FROM survey_train WHERE Height > 0 AND Height < 3 "
     "AND Weight > 0 AND Weight < 400 AND NOT isnan(Height) AND NOT isnan(Weight) AND NObeyesdad IS NOT NULL)) "
