@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabwise.functions import as_value, col, column_types, is_numeric, is_string, resolve_columns
 from tabwise.operators.profile import column_modes
-from tabwise.operators.quantiles import DEFAULT_EXACT_LIMIT, count_values, exact_quantiles
+from tabwise.operators.quantiles import DEFAULT_EXACT_LIMIT, exact_quantiles
 from tabwise.operators.stateful import StatEstimator, StatModel, param
 
 STRATEGIES = ("mean", "median", "min_mean_median", "max_mean_median", "mode")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tabwise.functions import as_value, col, column_types, is_floating, resolve_columns
 from tabwise.operators.quantiles import (
-    DEFAULT_ACCURACY, DEFAULT_EXACT_LIMIT, approx_quantiles, count_values, exact_quantiles,
+    DEFAULT_ACCURACY, DEFAULT_EXACT_LIMIT, approx_quantiles, exact_quantiles,
 )
 from tabwise.operators.stateful import StatEstimator, StatModel, param
 

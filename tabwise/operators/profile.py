@@ -18,7 +18,7 @@ from tabwise.functions import (
     round_half_up, simple_type, to_long,
 )
 from tabwise.operators.quantiles import (
-    DEFAULT_ACCURACY, DEFAULT_EXACT_LIMIT, approx_quantiles, count_values, exact_quantiles,
+    DEFAULT_ACCURACY, DEFAULT_EXACT_LIMIT, approx_quantiles, exact_quantiles,
 )
 from tabwise.operators.ranking import global_rank
 

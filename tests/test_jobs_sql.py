@@ -92,3 +92,11 @@ def test_mid_tables(spark, mid_dir, mid_con, name):
 def test_odd_tables(spark, odd_dir, odd_con, name):
     job, sql = JOBS[name]
     assert_same(job(spark, odd_dir), odd_con, sql)
+
+
+def test_scan_reads_only_needed_columns_and_pushes_filters(spark, mid_dir):
+    plan = metrics.accuracy(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<Weight:double,NObeyesdad:string>" in plan
+    assert "IsNotNull(Weight)" in plan
+    sites = checks.class_share_by_site(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in sites and "SortMergeJoin" not in sites
