@@ -309,15 +309,16 @@ def profile_table(df: DataFrame, cols: Sequence[str] | None = None, *, k: float
     """One row per column: type, distinct, missing and zero counts, min,
     mean, exact median, max and outlier count (mean-filled, fences at ``k``).
 
-    Three to four passes over the table whatever its width: one aggregate for
-    the plain statistics, one for distinct counts, and the quantile passes.
+    Four passes over the table whatever its width: one aggregate for the
+    plain statistics, one for distinct counts, one exact-quantile selection
+    for medians and fences together, and one to count outliers.
     """
-    from tabwise.operators.outliers import outlier_counts_from_fences, outlier_fences_for
+    from tabwise.operators.outliers import outlier_counts_from_fences
 
     types = column_types(df)
     chosen = resolve_columns(df, cols)
     numeric = [c for c in chosen if is_numeric(types[c])]
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(chosen):
         t = types[c]
         aggs.append(F.count_if(missing(c, t)).alias(f"miss{i}"))
@@ -327,11 +328,22 @@ def profile_table(df: DataFrame, cols: Sequence[str] | None = None, *, k: float
                      F.avg(v).alias(f"mean{i}"), F.max(v).alias(f"max{i}"), F.count(v).alias(f"n{i}")]
     stats = df.agg(*aggs).first()
     distinct = {r["column_name"]: r["distinct_count"] for r in distinct_counts(df, chosen).collect()}
-    exprs = numeric_values(df, numeric)
-    counts = {c: int(stats[f"n{chosen.index(c)}"]) for c in numeric}
-    medians = exact_quantiles(df, exprs, [0.5], counts=counts, exact_limit=exact_limit)
     means = {c: stats[f"mean{chosen.index(c)}"] for c in numeric}
-    fences = outlier_fences_for(df, numeric, k, fill_means=means, exact_limit=exact_limit)
+    # Medians of the values and quartiles of the mean-filled values share one
+    # selection pass; both counts are known from the statistics above.
+    values = numeric_values(df, numeric)
+    exprs, counts = {}, {}
+    for c in numeric:
+        exprs[f"v:{c}"] = values[c]
+        counts[f"v:{c}"] = int(stats[f"n{chosen.index(c)}"])
+        exprs[f"f:{c}"] = values[c] if means[c] is None else F.coalesce(values[c], F.lit(float(means[c])))
+        counts[f"f:{c}"] = int(stats["_rows"]) if means[c] is not None else 0
+    quarts = exact_quantiles(df, exprs, [0.25, 0.5, 0.75], counts=counts, exact_limit=exact_limit)
+    medians = {c: [quarts[f"v:{c}"][1]] for c in numeric}
+    fences = {}
+    for c in numeric:
+        q1, _, q3 = quarts[f"f:{c}"]
+        fences[c] = (None,) * 4 if q1 is None else (q1, q3, q1 - k * (q3 - q1), q3 + k * (q3 - q1))
     outliers = outlier_counts_from_fences(df, numeric, fences, fill_means=means)
     rows = []
     for i, c in enumerate(chosen):
