@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabwise.operators import models as M
 from tabwise.operators.metrics import accuracy as accuracy_of
 from tabwise.operators.metrics import classification_report, confusion_matrix
+from tabwise.operators.profile import task_for_labels
 from tabwise.plans.preparation import NonNegativeFeatures, label_name
 from tabwise.plans.selection import (
     FEATURE_PREFIX, Comparison, compare_models as compare, feature_stages, load_model, preparation_of,
@@ -127,6 +128,9 @@ def comparison(spark: SparkSession, folder: str, scaling: str | None = None, *,
     data = split_training_file(spark, folder)
     if binary:
         result = compare(prep, data, BINARY, metric="auc", label_fn=_obese_label(prep))
+    elif task_for_labels(data, LABEL) == "binary":
+        # Two labels call for the two-class candidates, ranked by AUC.
+        result = compare(prep, data, BINARY, scaling=scaling, metric="auc")
     else:
         cands = MULTICLASS if scaling != "standard" else ["naive_bayes_gaussian"] + MULTICLASS[1:]
         result = compare(prep, data, cands, scaling=scaling)

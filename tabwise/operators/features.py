@@ -126,15 +126,6 @@ def _split_dictionary(counted: DataFrame, c: str, fill: bool, head_size: int, ta
     return mode, head, {"path": path, "size": size}
 
 
-def fit_dictionaries(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Literal dictionaries of columns with at most ``HEAD_SIZE`` categories."""
-    _, heads, tails = fit_modes_and_dictionaries(df, cols, fill=[])
-    if tails:
-        raise ValueError(f"columns {sorted(tails)} have more than {HEAD_SIZE} categories; "
-                         "use fit_modes_and_dictionaries and encode_columns")
-    return heads
-
-
 def encode_columns(df: DataFrame, values: dict[str, Column], heads: dict, tails: dict, *,
                    unseen: dict[str, str] | None = None, metadata: dict[str, dict] | None = None,
                    names: dict[str, str] | None = None) -> DataFrame:
@@ -390,8 +381,3 @@ def clip_negative(features: str = "features") -> Column:
     """The vector column with negative elements raised to 0."""
     arr = vector_to_array(col(features))
     return array_to_vector(F.transform(arr, lambda x: F.greatest(x, F.lit(0.0))))
-
-
-def string_columns(df: DataFrame, cols: Sequence[str]) -> list[str]:
-    types = column_types(df)
-    return [c for c in cols if is_string(types[c])]
