@@ -103,8 +103,12 @@ def _narrow(df, exprs, brackets, pending, accuracy, exact_limit):
     row = df.agg(*approx).first()
     proposals = []
     for i, key in enumerate(pending):
-        lo, hi = row[f"a{i}"]
-        proposals.append((key, float(lo), float(hi)))
+        found = row[f"a{i}"]
+        if found is None or found[0] is None or found[1] is None:
+            continue
+        proposals.append((key, float(found[0]), float(found[1])))
+    if not proposals:
+        return []
 
     counts = []
     for i, ((n, _), lo, hi) in enumerate(proposals):
