@@ -9,6 +9,7 @@ the cache is released.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -68,13 +69,14 @@ def feature_stages(prep: PreparationModel, prepared_train: DataFrame, scaling: s
 
 def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence[str], *,
                    scaling: str | None = None, metric: str = "accuracy",
-                   label_fn=None, cap_k: float | None = 3.0) -> Comparison:
+                   label_fn=None, cap_k: float | None = 3.0, parallelism: int = 4) -> Comparison:
     """Fit each candidate on the training rows of ``data`` and score both splits.
 
     ``data`` is the raw table with a ``split`` column. ``label_fn`` may
     replace the prepared label (for example by a two-class label). With
     ``metric='auc'`` candidates are ranked by the area under ROC of their
-    class-1 score; otherwise by accuracy.
+    class-1 score; otherwise by accuracy. Up to ``parallelism`` candidates
+    are fitted at the same time.
     """
     prep = prep.with_prefix(FEATURE_PREFIX)
     prepared = prep.transform(data)
@@ -86,29 +88,31 @@ def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence
         prep.get("key"), "split", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     train = features.where(F.col("split") == "train")
     max_bins = prep.max_category_count()
-    board, fitted = [], {}
+
+    def fit_and_score(pos: int, name: str):
+        est = M.build(name, max_bins=max_bins)
+        extra = [NonNegativeFeatures()] if name == "naive_bayes" else []
+        model = est.fit(extra[0].transform(train) if extra else train)
+        scored = PipelineModel(extra + [model]).transform(features)
+        if metric == "auc":
+            tr = auc_value(scored.where(F.col("split") == "train"), "label", "rawPrediction")
+            te = auc_value(scored.where(F.col("split") == "test"), "label", "rawPrediction")
+        else:
+            got = {r["split"]: r["acc"] for r in scored.groupBy("split").agg(
+                F.avg((F.col("label") == F.col("predict")).cast("double")).alias("acc")).collect()}
+            tr, te = got.get("train"), got.get("test")
+        return (pos, name, metric, tr, te), PipelineModel([prep] + stages + extra + [model])
+
     try:
-        for pos, name in enumerate(candidates, start=1):
-            est = M.build(name, max_bins=max_bins)
-            extra = []
-            if name == "naive_bayes":
-                extra = [NonNegativeFeatures()]
-                model = est.fit(extra[0].transform(train))
-            else:
-                model = est.fit(train)
-            scorer = PipelineModel(extra + [model])
-            scored = scorer.transform(features)
-            if metric == "auc":
-                tr = auc_value(scored.where(F.col("split") == "train"), "label", "rawPrediction")
-                te = auc_value(scored.where(F.col("split") == "test"), "label", "rawPrediction")
-            else:
-                got = {r["split"]: r["acc"] for r in scored.groupBy("split").agg(
-                    F.avg((F.col("label") == F.col("predict")).cast("double")).alias("acc")).collect()}
-                tr, te = got.get("train"), got.get("test")
-            board.append((pos, name, metric, tr, te))
-            fitted[name] = PipelineModel([prep] + stages + extra + [model])
+        features.count()
+        # Candidates are independent; fitting them side by side keeps cores
+        # busy while each iterative fit waits on its own small jobs.
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
+            done = list(pool.map(lambda args: fit_and_score(*args), enumerate(candidates, start=1)))
     finally:
         features.unpersist()
+    board = [row for row, _ in done]
+    fitted = {row[1]: model for row, model in done}
     return Comparison(board, fitted, metric)
 
 
