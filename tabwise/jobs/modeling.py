@@ -147,6 +147,7 @@ def _save_comparison(spark, path, prep, result: Comparison, data, binary):
         cm, report = winner_reports(prep, winner, data)
         cm.coalesce(1).write.mode("overwrite").parquet(f"{path}/confusion")
         report.coalesce(1).write.mode("overwrite").parquet(f"{path}/report")
+        cm.unpersist()
     spark.createDataFrame([(best[1],)], "winner string").coalesce(1).write.mode("overwrite").parquet(
         f"{path}/_COMPLETE")
 
@@ -204,6 +205,8 @@ def winner_path(spark: SparkSession, folder: str) -> str:
 
 
 def winner_reports_frames(spark: SparkSession, folder: str, scaling: str | None = None):
+    """The saved confusion matrix and classification report of a comparison's
+    winner on test rows, with class names."""
     path = comparison(spark, folder, scaling)
     return spark.read.parquet(f"{path}/confusion"), spark.read.parquet(f"{path}/report")
 

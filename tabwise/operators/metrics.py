@@ -62,7 +62,11 @@ def confusion_matrix(df: DataFrame, label: str = "label", predict: str = "predic
 def classification_report(df: DataFrame, label: str = "label", predict: str = "predict") -> DataFrame:
     """Precision, recall, F1 and support per class, then ``accuracy``,
     ``macro avg`` and ``weighted avg`` rows. A 0/0 ratio counts as 0."""
-    cm = confusion_matrix(df, label, predict)
+    return report_from_confusion(confusion_matrix(df, label, predict))
+
+
+def report_from_confusion(cm: DataFrame) -> DataFrame:
+    """The classification report of a dense ``(label, predict, n)`` matrix."""
     tp = cm.where(F.col("label") == F.col("predict")).select(F.col("label").alias("cls"), F.col("n").alias("tp"))
     actual = cm.groupBy(F.col("label").alias("cls")).agg(F.sum("n").alias("support"))
     guessed = cm.groupBy(F.col("predict").alias("cls")).agg(F.sum("n").alias("guessed"))

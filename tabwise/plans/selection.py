@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabwise.operators import models as M
 from tabwise.operators.features import ColumnScaler, assembler
 from tabwise.operators.outliers import OutlierCapper
-from tabwise.operators.metrics import auc_value, classification_report, confusion_matrix
+from tabwise.operators.metrics import auc_value, confusion_matrix, report_from_confusion
 from tabwise.plans.preparation import NonNegativeFeatures, PreparationModel, label_name
 
 #: Prefix of prepared answers inside scoring pipelines, which keep raw columns.
@@ -118,10 +118,11 @@ def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence
 
 def winner_reports(prep: PreparationModel, model: PipelineModel, data: DataFrame):
     """Confusion matrix and classification report of ``model`` on test rows,
-    with class names."""
+    with class names. The matrix is cached; release it after use."""
     scored = model.transform(data.where(F.col("split") == "test"))
     named = scored.select(label_name(prep, "label").alias("label"), label_name(prep, "predict").alias("predict"))
-    return confusion_matrix(named), classification_report(named)
+    cm = confusion_matrix(named).cache()
+    return cm, report_from_confusion(cm)
 
 
 def save_model(model: PipelineModel, path: str) -> str:
