@@ -32,6 +32,14 @@ def schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.schema_profile(_train(spark, folder))
 
 
+SCHEMA_PROFILE_SQL = (
+    "SELECT CAST(ordinal_position AS INTEGER) AS position, column_name, CASE data_type WHEN 'BIGINT' THEN 'bigint' "
+    "WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' "
+    "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp' WHEN 'DATE' THEN 'date' "
+    "ELSE lower(data_type) END AS data_type, data_type = 'VARCHAR' AS is_string "
+    "FROM information_schema.columns WHERE table_name = 'survey_train'")
+
+
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct values per column, NULL counted as one value."""
     return profile.distinct_counts(_train(spark, folder), PROFILED)

@@ -18,6 +18,7 @@ JOBS = {
     "cast_to_double": (columns.cast_to_double, columns.CAST_TO_DOUBLE_SQL),
     "flag_missing": (columns.flag_missing, columns.FLAG_MISSING_SQL),
     "table_shape": (profiling.table_shape, profiling.TABLE_SHAPE_SQL),
+    "schema_profile": (profiling.schema_profile, profiling.SCHEMA_PROFILE_SQL),
     "distinct_counts": (profiling.distinct_counts, profiling.DISTINCT_COUNTS_SQL),
     "describe_summary": (profiling.describe_summary, profiling.DESCRIBE_SUMMARY_SQL),
     "quartile_summary": (profiling.quartile_summary, profiling.QUARTILE_SUMMARY_SQL),
