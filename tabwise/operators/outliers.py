@@ -36,11 +36,20 @@ def check_multiplier(k: float) -> float:
 
 
 def column_means(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
+    return means_and_rows(df, cols)[0]
+
+
+def means_and_rows(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, float | None], int]:
+    """Column means over non-missing values and the row count, in one pass."""
     types = column_types(df)
-    if not cols:
-        return {}
-    row = df.agg(*[F.avg(as_value(c, types[c])).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(cols)}
+    row = df.agg(F.count(F.lit(1)).alias("_rows"),
+                 *[F.avg(as_value(c, types[c])).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    return {c: row[f"m{i}"] for i, c in enumerate(cols)}, int(row["_rows"])
+
+
+def filled_counts(means: dict, rows: int) -> dict[str, int]:
+    """Values per mean-filled column: every row, unless the column had none."""
+    return {c: (rows if m is not None else 0) for c, m in means.items()}
 
 
 def _values(df: DataFrame, cols: Sequence[str], fill_means: dict | None) -> dict[str, Column]:
@@ -66,12 +75,14 @@ def _fences_from(q: dict, k: float) -> Fences:
 
 
 def outlier_fences_for(df: DataFrame, cols: Sequence[str], k: float = 3.0, *,
-                       fill_means: dict | None = None,
+                       fill_means: dict | None = None, counts: dict | None = None,
                        exact_limit: int = DEFAULT_EXACT_LIMIT) -> Fences:
     """Fences ``(q1, q3, lo, hi)`` per column, collected; values filled with
-    ``fill_means`` when given."""
+    ``fill_means`` when given. ``counts`` (values per column), when known,
+    saves a counting pass."""
     k = check_multiplier(k)
-    q = exact_quantiles(df, _values(df, cols, fill_means), [0.25, 0.75], exact_limit=exact_limit)
+    q = exact_quantiles(df, _values(df, cols, fill_means), [0.25, 0.75], counts=counts,
+                        exact_limit=exact_limit)
     return _fences_from(q, k)
 
 
@@ -127,8 +138,11 @@ def outlier_counts(df: DataFrame, cols: Sequence[str] | None = None, k: float =
                    fill_mean: bool = True, exact_limit: int = DEFAULT_EXACT_LIMIT) -> DataFrame:
     """``(column_name, outlier_count)`` per numeric column, repeats counted."""
     chosen = _numeric(df, cols)
-    means = column_means(df, chosen) if fill_mean else None
-    fences = outlier_fences_for(df, chosen, k, fill_means=means, exact_limit=exact_limit)
+    means, counts = None, None
+    if fill_mean:
+        means, rows = means_and_rows(df, chosen)
+        counts = filled_counts(means, rows)
+    fences = outlier_fences_for(df, chosen, k, fill_means=means, counts=counts, exact_limit=exact_limit)
     counts = outlier_counts_from_fences(df, chosen, fences, fill_means=means)
     return df.sparkSession.createDataFrame([(c, counts[c]) for c in chosen],
                                            "column_name string, outlier_count bigint")
@@ -143,9 +157,12 @@ def outlier_counts_by_multiplier(df: DataFrame, cols: Sequence[str] | None = Non
     """
     ks = [check_multiplier(k) for k in ks]
     chosen = _numeric(df, cols)
-    means = column_means(df, chosen) if fill_mean else None
+    means, counts = None, None
+    if fill_mean:
+        means, rows = means_and_rows(df, chosen)
+        counts = filled_counts(means, rows)
     vals = _values(df, chosen, means)
-    q = exact_quantiles(df, vals, [0.25, 0.75], exact_limit=exact_limit)
+    q = exact_quantiles(df, vals, [0.25, 0.75], counts=counts, exact_limit=exact_limit)
     per_k = {k: _fences_from(q, k) for k in ks}
     aggs, names = [], []
     for c in chosen:
@@ -160,8 +177,11 @@ def outlier_counts_by_multiplier(df: DataFrame, cols: Sequence[str] | None = Non
 def _outlier_cells(df: DataFrame, cols: Sequence[str] | None, k: float, fill_mean: bool,
                    exact_limit: int, payload) -> DataFrame:
     chosen = _numeric(df, cols)
-    means = column_means(df, chosen) if fill_mean else None
-    fences = outlier_fences_for(df, chosen, k, fill_means=means, exact_limit=exact_limit)
+    means, counts = None, None
+    if fill_mean:
+        means, rows = means_and_rows(df, chosen)
+        counts = filled_counts(means, rows)
+    fences = outlier_fences_for(df, chosen, k, fill_means=means, counts=counts, exact_limit=exact_limit)
     vals = _values(df, chosen, means)
     cells = [F.when(_is_outlier(vals[c], fences[c]), payload(c, vals[c])) for c in chosen]
     return df.select(F.inline(F.filter(F.array(*cells), lambda s: s.isNotNull())))
