@@ -220,3 +220,11 @@ def test_preparation_with_tail_dictionaries_matches(spark, small_dir):
     a = full.with_prefix("_f_").transform(new).orderBy("_c0").collect()
     b = tiny.with_prefix("_f_").transform(new).orderBy("_c0").collect()
     assert a == b
+
+
+def test_smallest_keys_with_heavily_repeated_keys(spark):
+    # Key 0 repeats 500 times, so the first top-k window holds one key only.
+    rows = [(0,)] * 500 + [(k,) for k in range(1, 50)] + [(None,)] * 10
+    df = spark.createDataFrame(rows, "k long")
+    assert features.smallest_keys(df, "k", 5) == [0, 1, 2, 3, 4]
+    assert features.smallest_keys(df.where("k = 0"), "k", 5) == [0]
