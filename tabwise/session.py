@@ -8,13 +8,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on. Adaptive execution re-plans joins and
-#: coalesces small shuffle partitions at run time, and splits skewed
-#: partitions of a sort-merge join.
+#: Settings every job relies on. Adaptive execution re-plans joins,
+#: coalesces small shuffle partitions towards the advisory size at run time,
+#: and splits skewed partitions of a sort-merge join; scans read splits of
+#: about the same size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
