@@ -82,10 +82,17 @@ def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence
     prepared = prep.transform(data)
     if label_fn is not None:
         prepared = prepared.withColumn("label", label_fn)
-    prepared_train = prepared.where(F.col("split") == "train")
-    stages = feature_stages(prep, prepared_train, scaling, cap_k)
-    features = PipelineModel(stages).transform(prepared).select(
-        prep.get("key"), "split", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    # The prepared rows feed the fences, the scaler and the assembly: keep
+    # the needed columns once instead of preparing the raw table each time.
+    prepared = prepared.select(prep.get("key"), "split", *prep.feature_names(), "label") \
+                       .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stages = feature_stages(prep, prepared.where(F.col("split") == "train"), scaling, cap_k)
+        features = PipelineModel(stages).transform(prepared).select(
+            prep.get("key"), "split", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        features.count()
+    finally:
+        prepared.unpersist()
     train = features.where(F.col("split") == "train")
     max_bins = prep.max_category_count()
 
@@ -104,7 +111,6 @@ def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence
         return (pos, name, metric, tr, te), PipelineModel([prep] + stages + extra + [model])
 
     try:
-        features.count()
         # Candidates are independent; fitting them side by side keeps cores
         # busy while each iterative fit waits on its own small jobs.
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
