@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,8 +56,6 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the work folder for one run's output."""
-    path = f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, unique path under the work folder for one run's output; Spark
+    creates the folder when it writes."""
+    return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
