@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwise.llm.common import row_key
 from tabwise.llm.components import connected
 from tabwise.session import work_dir
 from tabwise.sources.tables import read_table
@@ -240,6 +241,21 @@ def near_duplicates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return marked.join(named, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"), "component_id")
 
 
+def drop_near_duplicates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3,
+                         max_bits: int = 2) -> DataFrame:
+    """One row of each component, the one with the smallest identifier, with all its columns.
+
+    A NULL identifier comes last; see ``near_duplicates`` for the rest.
+    """
+    named = rows.select(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                                 row_key(id_col, text_col).alias("key")).alias("_who"),
+                        F.col(text_col).alias("_text"), F.struct("*").alias("_row"))
+    found = near_duplicates(named.select("_who", "_text"), "_who", "_text", width, max_bits)
+    gone = found.where(F.col("_who") != F.col("component_id")).select("_who").distinct()
+    left = named.select("_who", "_row").join(gone, "_who", "left_anti")
+    return left.dropDuplicates(["_who"]).select("_row.*")
+
+
 def document_near_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Groups of near copies in ``documents``."""
     found = near_duplicates(read_table(spark, table_dir, "documents"))

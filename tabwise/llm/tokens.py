@@ -22,6 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwise.llm.common import written
 from tabwise.llm.lexicon import Lexicon, compiled
 from tabwise.session import work_dir
 from tabwise.sources.tables import read_table
@@ -40,6 +41,11 @@ CHARS_AT_ONCE, REMEMBERED = 100_000, 400_000
 FREQUENT_WORDS = 60_000
 
 
+def vocabulary_path(folder: str | None = None) -> str:
+    """The 50k byte-level vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 class Vocabulary:
     """Ids and merge rules of a tokenizer file for byte-level BPE."""
 
@@ -161,6 +167,24 @@ def _shared(spark: SparkSession, content: bytes, kind: str) -> str:
     return name
 
 
+def frequent_words(corpus: DataFrame, text_col: str, most: int) -> list[str]:
+    """The most frequent runs of letters, ``most`` at most and in no order.
+
+    All words that occur as often as each other are in or out together, so the
+    least count that fits is found first and only the words above it leave the
+    executors.
+    """
+    counts = written(corpus.select(F.explode(F.split(text_col, r"[^\p{L}]+")).alias("word")).where("word != ''")
+                           .groupBy("word").count(), "word_counts")
+    least, total = 1, 0
+    for often, words in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).toLocalIterator():
+        total += words
+        if total > most:
+            least = often + 1
+            break
+    return [r["word"] for r in counts.where(F.col("count") >= least).select("word").collect()]
+
+
 class Tokenizer:
     """A vocabulary and a lexicon on all executors.
 
@@ -170,9 +194,7 @@ class Tokenizer:
 
     def __init__(self, path: str, corpus: DataFrame, text_col: str = "text", frequent: int = FREQUENT_WORDS):
         vocabulary = Vocabulary(path)
-        words = (corpus.select(F.explode(F.split(text_col, r"[^\p{L}]+")).alias("word")).where("word != ''")
-                       .groupBy("word").count().orderBy(F.desc("count"), "word").limit(frequent).collect())
-        pieces = [p.encode() for r in words for p in (r["word"], " " + r["word"]) if len(p) <= 40]
+        pieces = [p.encode() for w in frequent_words(corpus, text_col, frequent) for p in (w, " " + w) if len(p) <= 40]
         spark = corpus.sparkSession
         with open(path, "rb") as f:
             self._vocabulary = _shared(spark, f.read(), "vocabulary")
@@ -218,10 +240,17 @@ def round_trip(rows: DataFrame, tokenizer_path: str, id_col: str = "doc_id", tex
         "decoded", tokenizer.decode(F.col("token_ids")))
 
 
+def tokenized(rows: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+    """``rows`` with ``token_ids`` in place of the text, and ``intact``: whether decoding gives the text back."""
+    tokenizer = Tokenizer(tokenizer_path, rows, text_col)
+    others = [c for c in rows.columns if c != text_col]
+    return (rows.withColumn("token_ids", tokenizer.encode(F.col(text_col)))
+                .select(*others, "token_ids", (tokenizer.decode(F.col("token_ids")) == F.coalesce(text_col, F.lit(""))).alias("intact")))
+
+
 def document_tokens(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the ``documents`` are encoded, with digests of the ids and of the text decoded from them."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    found = round_trip(read_table(spark, table_dir, "documents"), path)
+    found = round_trip(read_table(spark, table_dir, "documents"), vocabulary_path(tokenizer_dir))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return found.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
