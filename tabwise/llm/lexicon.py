@@ -57,10 +57,10 @@ def compiled(outputs: dict[bytes, list[int]]) -> bytes:
 
 
 class Lexicon:
-    """Looks words up in a file that ``compiled`` made; processes on one machine share its memory."""
+    """Looks words up in what ``compiled`` made, or in a file of it; processes on one machine share a file's memory."""
 
-    def __init__(self, path: str):
-        table = pa.ipc.open_file(pa.memory_map(path)).read_all()
+    def __init__(self, source: str | bytes):
+        table = pa.ipc.open_file(pa.memory_map(source) if isinstance(source, str) else source).read_all()
         self._of = {k: table[k].chunk(0).flatten().to_numpy() for k in table.column_names}
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
@@ -77,13 +77,26 @@ class Lexicon:
             on = np.flatnonzero((found >= 0) & (sizes > i))
             if not len(on):
                 break
-            label = state[on] << 8 | text[on, i]
-            at = np.minimum(np.searchsorted(t["labels"], label), len(t["labels"]) - 1)
-            known = t["labels"][at] == label
-            found[on] = np.where(known, found[on] + t["skips"][at], -1)
-            state[on] = t["targets"][at]
+            known, after, skipped = self.moved(state[on], text[on, i])
+            found[on] = np.where(known, found[on] + skipped, -1)
+            state[on] = after
         return np.where((found >= 0) & (t["ends"][state] == 1), found, -1)
 
+    @property
+    def root(self) -> int:
+        return int(self._of["root"][0])
+
+    @property
+    def ends(self) -> np.ndarray:
+        """1 for each state where a word ends."""
+        return self._of["ends"]
+
+    def moved(self, state: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each state has a transition for its byte, where it leads, and the words that it skips."""
+        label = state.astype(np.int64) << 8 | byte
+        at = np.minimum(np.searchsorted(self._of["labels"], label), len(self._of["labels"]) - 1)
+        return self._of["labels"][at] == label, self._of["targets"][at], self._of["skips"][at]
+
     def outputs(self, number: int) -> np.ndarray:
         begin, end = self._of["offsets"][number:number + 2]
         return self._of["ids"][begin:end]

@@ -176,13 +176,17 @@ def frequent_words(corpus: DataFrame, text_col: str, most: int) -> list[str]:
     """
     counts = written(corpus.select(F.explode(F.split(text_col, r"[^\p{L}]+")).alias("word")).where("word != ''")
                            .groupBy("word").count(), "word_counts")
-    least, total = 1, 0
-    for often, words in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).toLocalIterator():
-        total += words
+    return [r["word"] for r in counts.where(F.col("count") >= least_count(counts, "count", most)).select("word").collect()]
+
+
+def least_count(counts: DataFrame, count_col: str, most: int) -> int:
+    """The least count that no more than ``most`` rows of ``counts`` reach."""
+    total = 0
+    for often, rows in counts.groupBy(count_col).agg(F.count("*")).orderBy(F.desc(count_col)).toLocalIterator():
+        total += rows
         if total > most:
-            least = often + 1
-            break
-    return [r["word"] for r in counts.where(F.col("count") >= least).select("word").collect()]
+            return often + 1
+    return 1
 
 
 class Tokenizer:
