@@ -157,9 +157,12 @@ def score_texts(rows: DataFrame, training: str, path: str, id_col: str = "doc_id
     text = F.coalesce(text_col, F.lit(""))
     docs = rows.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"),
                        F.coalesce(F.expr(training), F.lit(True)).alias("learn"),
-                       F.split(ascii_lower(text), WHITE_SPACE).alias("words"))
-    tokens = docs.select("id", "a", "b", "learn", F.explode("words").alias("word")).where("word != ''")
-    counts = written(tokens.groupBy("word").agg(F.count("*").alias("n"), F.count_if("learn").alias("known")), "lm_words")
+                       F.split(text, WHITE_SPACE).alias("words"))
+    # Words are counted and looked up as they are written; only the different forms are put in small letters.
+    tokens = docs.select("id", "a", "b", "learn", F.explode("words").alias("form")).where("form != ''")
+    forms = written(tokens.groupBy("form").agg(F.count("*").alias("n"), F.count_if("learn").alias("known"))
+                          .withColumn("word", ascii_lower(F.col("form"))), "lm_forms")
+    counts = written(forms.groupBy("word").agg(F.sum("known").alias("known")), "lm_words")
     texts = docs.where("learn").count()
     seen, kinds = counts.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count_if(F.col("known") > 0)).first()
     total = seen + texts
@@ -181,17 +184,18 @@ def score_texts(rows: DataFrame, training: str, path: str, id_col: str = "doc_id
 
     whole = (F.col("known") - DISCOUNT) / (total + 1)
     in_pieces = F.col("score") + float(np.log10(spelled))
-    scored = written(counts.withColumn("score", logarithm("word")).select(
-        "word", "n", (F.col("known") > 0).cast("int").alias("known"), F.log10((F.col("known") + 0.5) / rest).alias("base"),
-        F.when(F.col("known") > 0, F.log10(whole + F.pow(F.lit(10.0), in_pieces))).otherwise(in_pieces).alias("score")), "lm_scores")
+    scores = counts.withColumn("score", logarithm("word")).select(
+        "word", (F.col("known") > 0).cast("int").alias("known"), F.log10((F.col("known") + 0.5) / rest).alias("base"),
+        F.when(F.col("known") > 0, F.log10(whole + F.pow(F.lit(10.0), in_pieces))).otherwise(in_pieces).alias("score"))
+    scored = written(forms.select("form", "n", "word").join(scores, "word").drop("word"), "lm_scores")
     common = F.col("n") >= least_count(scored, "n", COMMON_WORDS)
     head, tail = scored.where(common).drop("n"), scored.where(~common).drop("n")
     sums = [F.sum(c).alias(c) for c in ("ends", "n_tokens", "n_known", "base", "score")]
     key, values = ["id", "a", "b"], [F.lit(0).alias("ends"), F.lit(1).alias("n_tokens"), F.col("known").alias("n_known"), "base", "score"]
     ends = docs.select(*key, F.lit(1).alias("ends"), F.lit(1).alias("n_tokens"), F.lit(int(texts > 0)).alias("n_known"),
                        F.lit(float(np.log10((texts + 0.5) / rest))).alias("base"), F.lit(float(np.log10(end))).alias("score"))
-    often = tokens.join(F.broadcast(head), "word").select(*key, *values)
-    seldom = tokens.join(F.broadcast(head.select("word")), "word", "left_anti").join(tail, "word").select(*key, *values)
+    often = tokens.join(F.broadcast(head), "form").select(*key, *values)
+    seldom = tokens.join(F.broadcast(head.select("form")), "form", "left_anti").join(tail, "form").select(*key, *values)
     # Repeated rows share a key: their sums are divided among them again.
     return (ends.unionAll(often).unionAll(seldom).groupBy(*key).agg(*sums)
                 .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("ends").cast("int"))))
