@@ -35,7 +35,10 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 CUT = regex.compile(r"\S(?=\s)")
 
 #: Characters of a text taken at once, and words that a process remembers.
-CHARS_AT_ONCE, REMEMBERED = 100_000, 400_000
+CHARS_AT_ONCE, REMEMBERED = 100_000, 250_000
+
+#: Texts handed back at once; Spark sends more, but their results needn't be held together.
+ROWS_AT_ONCE = 200
 
 #: Words in the lexicon, each with and without a space in front.
 FREQUENT_WORDS = 60_000
@@ -154,6 +157,12 @@ def _encoder(vocabulary: str, lexicon: str) -> Encoder:
     return Encoder(_vocabulary(vocabulary), Lexicon(SparkFiles.get(lexicon)))
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for i in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(i, ROWS_AT_ONCE)
+
+
 def _shared(spark: SparkSession, content: bytes, kind: str) -> str:
     """Sends a file to all executors, by way of the shared work folder; returns its name."""
     name = f"{kind}-{uuid.uuid4().hex}"
@@ -211,7 +220,7 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(vocabulary, lexicon)
-            for texts in batches:
+            for texts in _slices(batches):
                 found = [encoder.encode(t.as_py()) for t in texts]
                 offsets = np.cumsum([0, *map(len, found)]) // 4
                 yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -225,7 +234,7 @@ class Tokenizer:
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bytes_of = _vocabulary(vocabulary).bytes_of
-            for arrays in batches:
+            for arrays in _slices(batches):
                 yield pa.array([b"".join([bytes_of[i] for i in (a.values.to_numpy().tolist() if a.is_valid else ())]).decode("utf-8", "replace")
                                 for a in arrays], pa.string())
 
