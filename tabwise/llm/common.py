@@ -33,5 +33,5 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     executor is lost, and don't repeat the work before it.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
