@@ -140,7 +140,7 @@ def write_archive(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
         yield pd.DataFrame(sorted(run), columns=COLUMNS)
 
     runs = written(linked.mapInPandas(archived, CAPTURE), "warc_runs")
-    return written(merged_runs(runs), "warc_index")
+    return merged_runs(runs).checkpoint()  # keeps the order of its partitions, as files read back wouldn't
 
 
 def merged_runs(runs: DataFrame) -> DataFrame:
