@@ -13,6 +13,7 @@ import pytest
 from tabwise.jobs import uploads as jobs
 from tabwise.jobs.survey import DOUBLE_ANSWERS
 from tabwise.sources import uploads as U
+from tabwise.sources.csv import csv_scan
 
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
 INTEGER = re.compile(r"-?[0-9]+")
@@ -126,3 +127,12 @@ def test_quoting_header_order_and_quarantine(spark):
     assert math.isnan(rows[8]["Age"]) and rows[8]["Weight"] is None and rows[8]["NObeyesdad"] is None
     bad = {r["line_no"]: r["reason"] for r in quarantine.collect()}
     assert set(bad) == {3, 7} and "Weight" in bad[3] and "fields" in bad[7]
+
+
+def test_csv_columns_follow_each_files_header(spark, tmp_path):
+    # Made-up exports: swapped columns, a byte-order mark and a repeated header.
+    (tmp_path / "a.csv").write_text(',Height,Weight,Note\n0,1.7,70,"a,b"\n,Height,Weight,Note\n1,1.8,NA,x\n')
+    (tmp_path / "b.csv").write_text('\ufeff,Weight,Height,Note\n0,90,1.9,y\n')
+    rows = csv_scan(spark, str(tmp_path))
+    assert dict(rows.dtypes) == {"_c0": "bigint", "Height": "double", "Weight": "bigint", "Note": "string"}
+    assert sorted(map(tuple, rows.select("Height", "Weight", "Note").collect())) == [(1.7, 70, "a,b"), (1.8, None, "x"), (1.9, 90, "y")]
