@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tabwise.functions import col
 from tabwise.operators import features as FE
+from tabwise.operators.outliers import OutlierCapper, OutlierCapperModel
 from tabwise.plans.preparation import PreparationModel, fit_preparation
 from tabwise.jobs.survey import (
     DOUBLE_ANSWERS, KEY, LABEL, NEW, SPLIT_SEED, SQL_TRAIN_ROW, STRING_ANSWERS, TRAIN, TRAIN_COLUMNS,
-    answers_of, load, path_exists, q, sql_value, state_dir,
+    answers_of, finish, finished, load, q, sql_value, state_dir,
 )
 
 ENCODED = list(STRING_ANSWERS) + [LABEL]
@@ -144,15 +145,32 @@ def fitted_preparation(spark: SparkSession, folder: str) -> PreparationModel:
     reloaded while they are unchanged.
     """
     path = state_dir(spark, folder, "preparation")
-    if path_exists(spark, path):
+    if finished(spark, path):
         return PreparationModel.load(path)
     data = FE.add_split(load(spark, folder, TRAIN), KEY, seed=SPLIT_SEED)
     prep = fit_preparation(data, key=KEY, answers=answers_of(data), label=LABEL,
                            train=F.col("split") == "train")
     prep.write().overwrite().save(path)
+    finish(spark, path)
     return prep
 
 
+def clamped_preparation(spark: SparkSession, folder: str) -> tuple[OutlierCapperModel, PreparationModel]:
+    """Fences (k = 3) for the numeric answers from the training rows, and the
+    preparation fitted after clamping to them; saved like ``fitted_preparation``."""
+    path = state_dir(spark, folder, "clamped")
+    if finished(spark, path):
+        return OutlierCapperModel.load(f"{path}/fences"), PreparationModel.load(f"{path}/preparation")
+    data = split_training_file(spark, folder)
+    fences = OutlierCapper(inputCols=DOUBLE_ANSWERS, k=3.0).fit(data.where(F.col("split") == "train"))
+    prep = fit_preparation(fences.transform(data), key=KEY, answers=answers_of(data), label=LABEL,
+                           train=F.col("split") == "train")
+    fences.write().overwrite().save(f"{path}/fences")
+    prep.write().overwrite().save(f"{path}/preparation")
+    finish(spark, path)
+    return fences, prep
+
+
 def split_training_file(spark: SparkSession, folder: str) -> DataFrame:
     return FE.add_split(load(spark, folder, TRAIN), KEY, seed=SPLIT_SEED)
 

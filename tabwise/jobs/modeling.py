@@ -19,12 +19,12 @@ from tabwise.operators.metrics import classification_report, confusion_matrix
 from tabwise.operators.profile import task_for_labels
 from tabwise.plans.preparation import NonNegativeFeatures, label_name
 from tabwise.plans.selection import (
-    FEATURE_PREFIX, Comparison, compare_models as compare, feature_stages, load_model, preparation_of,
+    CLAMPED, FEATURE_PREFIX, Comparison, compare_models as compare, feature_stages, load_model, preparation_of,
     save_model, score,
     winner_reports,
 )
-from tabwise.jobs.features import fitted_preparation, split_training_file
-from tabwise.jobs.survey import KEY, LABEL, NEW, TRAIN, is_obese, load, path_exists, state_dir
+from tabwise.jobs.features import clamped_preparation, fitted_preparation, split_training_file
+from tabwise.jobs.survey import KEY, LABEL, NEW, TRAIN, finish, finished, is_obese, load, path_exists, state_dir
 
 MULTICLASS = list(M.MULTICLASS_CANDIDATES)
 BINARY = list(M.BINARY_CANDIDATES)
@@ -36,8 +36,9 @@ def _obese_label(prep):
 
 def _fit_one(spark: SparkSession, folder: str, name: str, *, binary: bool = False) -> PipelineModel:
     """Fit one candidate on the training rows; the pipeline includes the preparation."""
-    prep = fitted_preparation(spark, folder).with_prefix(FEATURE_PREFIX)
-    prepared = prep.transform(split_training_file(spark, folder))
+    first = list(clamped_preparation(spark, folder)) if name in CLAMPED else [fitted_preparation(spark, folder)]
+    prep = first[-1] = first[-1].with_prefix(FEATURE_PREFIX)
+    prepared = PipelineModel(first).transform(split_training_file(spark, folder))
     if binary:
         prepared = prepared.withColumn("label", _obese_label(prep))
     train = prepared.where(F.col("split") == "train")
@@ -45,7 +46,7 @@ def _fit_one(spark: SparkSession, folder: str, name: str, *, binary: bool = Fals
     extra = [NonNegativeFeatures()] if name == "naive_bayes" else []
     feats = PipelineModel(stages + extra).transform(train)
     model = M.build(name, max_bins=prep.max_category_count()).fit(feats)
-    return PipelineModel([prep] + stages + extra + [model])
+    return PipelineModel(first + stages + extra + [model])
 
 
 def _test_predictions(spark: SparkSession, folder: str, name: str, *, binary: bool = False) -> DataFrame:
@@ -73,7 +74,7 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Unregularized multinomial logistic regression: test-row predictions."""
+    """Unregularized multinomial logistic regression on clamped answers: test-row predictions."""
     return _test_predictions(spark, folder, "logistic_regression")
 
 
@@ -95,10 +96,11 @@ def linear_svc(spark: SparkSession, folder: str) -> DataFrame:
 def logistic_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved logistic-regression pipeline, fitted once per input."""
     path = state_dir(spark, folder, "models/logistic_regression")
-    if path_exists(spark, path):
+    if finished(spark, path):
         return load_model(path)
     model = _fit_one(spark, folder, "logistic_regression")
     save_model(model, path)
+    finish(spark, path)
     return model
 
 
@@ -133,7 +135,7 @@ def comparison(spark: SparkSession, folder: str, scaling: str | None = None, *,
         result = compare(prep, data, BINARY, scaling=scaling, metric="auc")
     else:
         cands = MULTICLASS if scaling != "standard" else ["naive_bayes_gaussian"] + MULTICLASS[1:]
-        result = compare(prep, data, cands, scaling=scaling)
+        result = compare(prep, data, cands, scaling=scaling, clamped=clamped_preparation(spark, folder))
     _save_comparison(spark, path, prep, result, data, binary)
     return path
 

@@ -64,20 +64,26 @@ def is_obese(label: Column) -> Column:
     return label.startswith("Obesity")
 
 
+#: How fitted state is made; a change here makes saved state of before unused.
+SETTINGS = "logistic regression alone clamps answers at k = 3"
+
+
 def fingerprint(spark: SparkSession, folder: str, names=(TRAIN,)) -> str:
-    """Identity of the input files: path, size and modification time.
+    """Identity of all input files (path, size and modification time) and settings.
 
     Fitted state saved under this name is reused only while the inputs are
     unchanged.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    parts = [SETTINGS]
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
 def state_dir(spark: SparkSession, folder: str, what: str, names=(TRAIN,)) -> str:
@@ -91,6 +97,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def finish(spark: SparkSession, path: str) -> None:
+    """Marks a saved state as complete; written last, so a broken-off save has no mark."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_DONE")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path}/_DONE")
+
+
 # -- SQL text helpers for the DuckDB statements next to each job ------------
 
 def q(name: str) -> str:

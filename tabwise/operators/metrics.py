@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from tabwise.functions import col
 
-#: Bound on the number of classes a dense confusion matrix is built for
-#: (the matrix has the square of it in cells).
-MAX_CLASSES = 1_000
-
 
 def accuracy(df: DataFrame, label: str = "label", predict: str = "predict") -> DataFrame:
     """``(accuracy, row_count)``: share of rows whose prediction equals the
@@ -44,10 +40,7 @@ def confusion_matrix(df: DataFrame, label: str = "label", predict: str = "predic
     """``(label, predict, n)`` for every ordered pair of classes seen on
     either side, unseen pairs with 0; the cells sum to the row count."""
     counts = pair_counts(df, label, predict)
-    seen = (counts.select("label").union(counts.select("predict")).distinct()
-                  .limit(MAX_CLASSES + 1).collect())
-    if len(seen) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes; a dense matrix is not sensible")
+    seen = counts.select("label").union(counts.select("predict")).distinct().collect()
     classes = sorted((r[0] for r in seen), key=lambda v: (v is None, v))
     spark = df.sparkSession
     dtype = counts.schema["label"].dataType.simpleString()

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tabwise.operators import models as M
 from tabwise.operators.features import ColumnScaler, assembler
-from tabwise.operators.outliers import OutlierCapper
 from tabwise.operators.metrics import auc_value, confusion_matrix, report_from_confusion
 from tabwise.plans.preparation import NonNegativeFeatures, PreparationModel, label_name
 
@@ -45,58 +44,63 @@ class Comparison:
         return min(self.leaderboard, key=lambda r: (-(r[4] if r[4] is not None else -1.0), r[0]))
 
 
-def feature_stages(prep: PreparationModel, prepared_train: DataFrame, scaling: str | None,
-                   cap_k: float | None = 3.0):
-    """Stages fitted on training rows: outlier capping of the numeric
-    answers, the optional scaler, and the assembler.
+#: Candidates that see clamped answers. Entry slips (a height in centimetres, a
+#: weight typed ten times over) steer an unregularized model over several classes.
+CLAMPED = ("logistic_regression",)
 
-    Capping at interquartile fences keeps a few entry slips (a height in
-    centimetres, a weight typed ten times over) from steering unregularized
-    models; the fences come from training rows only.
-    """
+
+def feature_stages(prep: PreparationModel, prepared_train: DataFrame, scaling: str | None):
+    """Stages fitted on training rows: the optional scaler, and the assembler."""
     cols = prep.feature_names()
     stages = []
-    numeric = [c for c in cols if c not in set(prep.categorical_names())]
-    if cap_k is not None and numeric:
-        capper = OutlierCapper(inputCols=numeric, k=cap_k).fit(prepared_train)
-        prepared_train = capper.transform(prepared_train)
-        stages.append(capper)
     if scaling is not None:
         stages.append(ColumnScaler(inputCols=cols, method=scaling, constantValue=0.0).fit(prepared_train))
     stages.append(assembler(cols))
     return stages
 
 
-def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence[str], *,
-                   scaling: str | None = None, metric: str = "accuracy",
-                   label_fn=None, cap_k: float | None = 3.0, parallelism: int = 4) -> Comparison:
-    """Fit each candidate on the training rows of ``data`` and score both splits.
+def _assembled(first: list, data: DataFrame, scaling: str | None, label_fn) -> tuple[list, DataFrame]:
+    """All stages up to the feature vector, and the persisted vectors of ``data``.
 
-    ``data`` is the raw table with a ``split`` column. ``label_fn`` may
-    replace the prepared label (for example by a two-class label). With
-    ``metric='auc'`` candidates are ranked by the area under ROC of their
-    class-1 score; otherwise by accuracy. Up to ``parallelism`` candidates
-    are fitted at the same time.
+    ``first`` ends with the preparation.
     """
-    prep = prep.with_prefix(FEATURE_PREFIX)
-    prepared = prep.transform(data)
+    prep = first[-1]
+    prepared = PipelineModel(first).transform(data)
     if label_fn is not None:
         prepared = prepared.withColumn("label", label_fn)
-    # The prepared rows feed the fences, the scaler and the assembly: keep
-    # the needed columns once instead of preparing the raw table each time.
-    prepared = prepared.select(prep.get("key"), "split", *prep.feature_names(), "label") \
-                       .persist(StorageLevel.MEMORY_AND_DISK)
+    # The prepared rows feed the scaler and the assembly: keep the needed
+    # columns once instead of preparing the raw table each time.
+    prepared = prepared.select(prep.get("key"), "split", *prep.feature_names(), "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stages = feature_stages(prep, prepared.where(F.col("split") == "train"), scaling, cap_k)
+        stages = feature_stages(prep, prepared.where(F.col("split") == "train"), scaling)
         features = PipelineModel(stages).transform(prepared).select(
             prep.get("key"), "split", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         features.count()
     finally:
         prepared.unpersist()
-    train = features.where(F.col("split") == "train")
+    return first + stages, features
+
+
+def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence[str], *,
+                   scaling: str | None = None, metric: str = "accuracy",
+                   label_fn=None, clamped: Sequence = (), parallelism: int = 4) -> Comparison:
+    """Fit each candidate on the training rows of ``data`` and score both splits.
+
+    ``data`` is the raw table with a ``split`` column. ``label_fn`` may
+    replace the prepared label (for example by a two-class label). With
+    ``metric='auc'`` candidates are ranked by the area under ROC of their
+    class-1 score; otherwise by accuracy. ``clamped`` holds the two fitted
+    stages, clamping and preparation, that the candidates in CLAMPED start with. Up to ``parallelism`` candidates
+    are fitted at the same time.
+    """
+    inputs = {False: _assembled([prep.with_prefix(FEATURE_PREFIX)], data, scaling, label_fn)}
+    if clamped and set(candidates) & set(CLAMPED):
+        inputs[True] = _assembled([clamped[0], clamped[1].with_prefix(FEATURE_PREFIX)], data, scaling, label_fn)
     max_bins = prep.max_category_count()
 
     def fit_and_score(pos: int, name: str):
+        stages, features = inputs[name in CLAMPED and True in inputs]
+        train = features.where(F.col("split") == "train")
         est = M.build(name, max_bins=max_bins)
         extra = [NonNegativeFeatures()] if name == "naive_bayes" else []
         model = est.fit(extra[0].transform(train) if extra else train)
@@ -108,7 +112,7 @@ def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence
             got = {r["split"]: r["acc"] for r in scored.groupBy("split").agg(
                 F.avg((F.col("label") == F.col("predict")).cast("double")).alias("acc")).collect()}
             tr, te = got.get("train"), got.get("test")
-        return (pos, name, metric, tr, te), PipelineModel([prep] + stages + extra + [model])
+        return (pos, name, metric, tr, te), PipelineModel(stages + extra + [model])
 
     try:
         # Candidates are independent; fitting them side by side keeps cores
@@ -116,7 +120,8 @@ def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
             done = list(pool.map(lambda args: fit_and_score(*args), enumerate(candidates, start=1)))
     finally:
-        features.unpersist()
+        for _, features in inputs.values():
+            features.unpersist()
     board = [row for row, _ in done]
     fitted = {row[1]: model for row, model in done}
     return Comparison(board, fitted, metric)

@@ -7,13 +7,12 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabwise.jobs import modeling
-from tabwise.jobs.features import split_training_file
-from tabwise.plans.selection import load_model, score
+from tabwise.jobs.features import prepare_training_table, split_training_file
+from tabwise.plans.selection import load_model, preparation_of, score
 
 
 def hit_rate(df):
@@ -70,17 +69,15 @@ def test_score_new_batch(spark, mid_dir):
     assert rows.columns == ["_c0", "predict", "label"]
     assert rows.count() == spark.read.parquet(f"{mid_dir}/survey_new.parquet").count()
     assert hit_rate(rows.where("label IS NOT NULL")) >= 0.7
-    labels = set(load_model(modeling.winner_path(spark, mid_dir)).stages[0].label_names())
+    labels = set(preparation_of(load_model(modeling.winner_path(spark, mid_dir))).label_names())
     assert {r[0] for r in rows.select("predict").distinct().collect()} <= labels
 
 
 def test_naive_bayes_matches_closed_form(spark, mid_dir):
     model = modeling._fit_one(spark, mid_dir, "naive_bayes")
-    features = PipelineModel(model.stages[:-1])
     data = split_training_file(spark, mid_dir)
-    train = features.transform(data.where("split = 'train'")).select(
-        vector_to_array("features").alias("x"), "label").toPandas()
-    x = np.vstack(train["x"].to_numpy())
+    train = prepare_training_table(spark, mid_dir).where("split = 'train'").toPandas()
+    x = np.maximum(train.drop(columns=["_c0", "split", "label"]).to_numpy(float), 0)
     y = train["label"].to_numpy().astype(int)
     k, d = int(y.max()) + 1, x.shape[1]
     n = len(y)
