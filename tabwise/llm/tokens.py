@@ -117,8 +117,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon, self.known = vocabulary, lexicon, {}
 
-    def _learn(self, pieces: list[str]) -> None:
-        new = [p for p in set(pieces) if p not in self.known]
+    def _learn(self, new: list[str]) -> None:
         words = [p.encode() for p in new]
         for piece, word, number in zip(new, words, self.lexicon.numbers(words).tolist()):
             ids = self.lexicon.outputs(number) if number >= 0 else self.vocabulary.merged(word)
@@ -138,13 +137,11 @@ class Encoder:
             end = cut.end() if cut else len(text)
             pieces = PIECE.findall(text, begin, end) if not cut else PIECE.findall(text[begin:end])
             begin = end
-            try:
-                yield b"".join([self.known[p] for p in pieces])
-            except KeyError:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                self._learn(pieces)
-                yield b"".join([self.known[p] for p in pieces])
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            if new := set(pieces).difference(self.known):
+                self._learn(list(new))
+            yield b"".join([self.known[p] for p in pieces])
 
 
 @cache
