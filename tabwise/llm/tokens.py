@@ -37,6 +37,9 @@ CUT = regex.compile(r"\S(?=\s)")
 #: Characters of a text taken at once, and words that a process remembers.
 CHARS_AT_ONCE, REMEMBERED = 100_000, 250_000
 
+#: Bytes of a piece that is merged side by side with others.
+SHORT = 32
+
 #: Texts handed back at once; Spark sends more, but their results needn't be held together.
 ROWS_AT_ONCE = 200
 
@@ -68,32 +71,60 @@ class Vocabulary:
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
         vocab = model["vocab"]
         self.added = {a["content"]: a["id"] for a in added}
-        self.bytes_of: dict[int, bytes] = {i: bytes(byte_of[c] for c in t) for t, i in vocab.items()}
-        self.bytes_of |= {i: t.encode() for t, i in self.added.items()}
-        self.id_of_byte = {byte_of[t]: i for t, i in vocab.items() if len(t) == 1}
+        bytes_of = {i: bytes(byte_of[c] for c in t) for t, i in vocab.items()} | {i: t.encode() for t, i in self.added.items()}
+        self.bytes_of = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
+        self._byte_ids = np.array([vocab[c] for _, c in sorted((b, c) for c, b in byte_of.items())])
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        # The same as arrays: pairs in sorted order with a rank each, and what each rank gives.
+        self._pairs = np.array([a << 32 | b for a, b in self.merges], np.int64)
+        self._ranks = np.argsort(self._pairs)
+        self._pairs = self._pairs[self._ranks]
+        self._results = np.array([new for _, new in self.merges.values()], np.int64)
         self.special = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) if added else None
 
-    def merged(self, word: bytes) -> list[int]:
-        """The ids of one piece: the pair with the best rank is merged first, the leftmost of equals."""
-        ids: list[int | None] = [self.id_of_byte[b] for b in word]
-        if len(ids) > 60:
-            return self._merged_by_queue(ids)
-        find, last = self.merges.get, (len(self.merges), 0)
-        ranks = [find(p, last) for p in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) is not last:
-            i = ranks.index(best)
-            ids[i:i + 2] = [best[1]]
-            ranks[i:i + 1] = []
-            if i:
-                ranks[i - 1] = find((ids[i - 1], ids[i]), last)
-            if i < len(ranks):
-                ranks[i] = find((ids[i], ids[i + 1]), last)
-        return ids
-
-    def _merged_by_queue(self, ids: list[int | None]) -> list[int]:
-        """As ``merged``, in a time that hardly grows faster than a very long piece."""
+    def merged(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each piece: the pair with the best rank is merged first, the leftmost of equals."""
+        short = [w for w in words if len(w) <= SHORT]
+        found = iter(self._merged_together(short) if short else ())
+        return [next(found) if len(w) <= SHORT else self._merged_by_queue(w) for w in words]
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or the number of ranks if they don't merge; -1 is no id."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
+        return np.where(self._pairs[at] == pair, self._ranks[at], len(self._pairs))
+
+    def _merged_together(self, words: list[bytes]) -> list[bytes]:
+        """One row of ids per word; each round makes one merge in every row that still has one."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(sizes.max())
+        text = np.array(words, f"S{width}").view(np.uint8).reshape(-1, width)
+        ids = np.full((len(words), width + 1), -1)
+        ids[:, :-1] = np.where(np.arange(width) < sizes[:, None], self._byte_ids[text], -1)
+        done, open_rows, ranks = ids.copy(), np.arange(len(words)), self._rank(ids[:, :-1], ids[:, 1:])
+        while True:
+            at = ranks.argmin(1)
+            best = ranks[np.arange(len(at)), at]
+            merges = best < len(self._pairs)
+            done[open_rows[~merges]] = ids[~merges]
+            if not merges.any():
+                break
+            open_rows, ids, ranks, at, best = (x[merges] for x in (open_rows, ids, ranks, at, best))
+            row = np.arange(len(at))
+            ids[row, at] = self._results[best]
+            after = np.arange(width) + (np.arange(width) > at[:, None])  # all but the merged pair's second id
+            ids[:, :-1] = np.take_along_axis(ids, after, 1)
+            ranks[:, :-1] = np.take_along_axis(ranks, after[:, :-1], 1)
+            ids[:, -1] = -1
+            ranks[row, at] = self._rank(ids[row, at], ids[row, at + 1])
+            row, at = row[at > 0], at[at > 0]
+            ranks[row, at - 1] = self._rank(ids[row, at - 1], ids[row, at])
+        return [r[:n].tobytes() for r, n in zip(done.astype(np.int32), (done >= 0).sum(1).tolist())]
+
+    def _merged_by_queue(self, word: bytes) -> bytes:
+        """The ids of one piece, in a time that hardly grows faster than a very long piece."""
+        ids: list[int | None] = self._byte_ids[np.frombuffer(word, np.uint8)].tolist()
         after, prior = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue = [(*self.merges[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
         heapq.heapify(queue)
@@ -108,40 +139,62 @@ class Vocabulary:
             for a, b in ((prior[i], i), (i, after[i])):
                 if a >= 0 and b < len(ids) and (ids[a], ids[b]) in self.merges:
                     heapq.heappush(queue, (*self.merges[ids[a], ids[b]], a, (ids[a], ids[b])))
-        return [i for i in ids if i is not None]
+        return np.array([i for i in ids if i is not None], np.int32).tobytes()
 
 
 class Encoder:
     """Encodes texts in one process; ids are kept as bytes of 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
-        self.vocabulary, self.lexicon, self.known = vocabulary, lexicon, {}
-
-    def _learn(self, new: list[str]) -> None:
-        words = [p.encode() for p in new]
-        for piece, word, number in zip(new, words, self.lexicon.numbers(words).tolist()):
-            ids = self.lexicon.outputs(number) if number >= 0 else self.vocabulary.merged(word)
-            self.known[piece] = np.asarray(ids, np.int32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        out, begin = [], 0
+        self.vocabulary, self.lexicon = vocabulary, lexicon
+        # An added token stands under its id, so that no piece is taken for it.
+        self.added = {i: np.int32(i).tobytes() for i in vocabulary.added.values()}
+        self.known = dict(self.added)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. New pieces of many texts are looked up and merged together."""
+        found: list[list[bytes]] = [[] for _ in texts]
+        waiting, size = [], 0
+        for ids, text in zip(found, texts):
+            for pieces, chars in self._stretches(text):
+                waiting.append((ids, pieces))
+                size += chars
+                if size >= CHARS_AT_ONCE:
+                    self._settle(waiting)
+                    waiting, size = [], 0
+        self._settle(waiting)
+        return [b"".join(ids) for ids in found]
+
+    def _stretches(self, text: str) -> Iterator[tuple[list, int]]:
+        """The pieces of a text in order, some at a time, with the length of what they come from."""
+        begin = 0
         for mark in self.vocabulary.special.finditer(text) if self.vocabulary.special else ():
-            out += [*self._plain(text[begin:mark.start()]), np.int32(self.vocabulary.added[mark[0]]).tobytes()]
+            yield from self._plain(text[begin:mark.start()])
+            yield [self.vocabulary.added[mark[0]]], len(mark[0])
             begin = mark.end()
-        return b"".join([*out, *self._plain(text[begin:])])
+        yield from self._plain(text[begin:])
 
-    def _plain(self, text: str) -> Iterator[bytes]:
+    @staticmethod
+    def _plain(text: str) -> Iterator[tuple[list, int]]:
         begin = 0
         while begin < len(text):
             cut = CUT.search(text, begin + CHARS_AT_ONCE)
             end = cut.end() if cut else len(text)
-            pieces = PIECE.findall(text, begin, end) if not cut else PIECE.findall(text[begin:end])
+            yield PIECE.findall(text[begin:end]), end - begin
             begin = end
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            if new := set(pieces).difference(self.known):
-                self._learn(list(new))
-            yield b"".join([self.known[p] for p in pieces])
+
+    def _settle(self, waiting: list[tuple[list[bytes], list]]) -> None:
+        """Appends the ids of the waiting pieces to those of their texts."""
+        if len(self.known) > REMEMBERED:
+            self.known = dict(self.added)
+        if new := list(set().union(*[pieces for _, pieces in waiting]).difference(self.known)):
+            words = [p.encode() for p in new]
+            numbers = self.lexicon.numbers(words).tolist()
+            merged = iter(self.vocabulary.merged([w for w, number in zip(words, numbers) if number < 0]))
+            self.known.update((p, next(merged) if number < 0 else self.lexicon.outputs(number).tobytes())
+                              for p, number in zip(new, numbers))
+        for ids, pieces in waiting:
+            ids.append(b"".join(map(self.known.__getitem__, pieces)))
 
 
 @cache
@@ -208,7 +261,8 @@ class Tokenizer:
         spark = corpus.sparkSession
         with open(path, "rb") as f:
             self._vocabulary = _shared(spark, f.read(), "vocabulary")
-        self._lexicon = _shared(spark, compiled({p: vocabulary.merged(p) for p in pieces}), "lexicon")
+        ids = [np.frombuffer(i, np.int32).tolist() for i in vocabulary.merged(pieces)]
+        self._lexicon = _shared(spark, compiled(dict(zip(pieces, ids))), "lexicon")
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text column as an array; empty for NULL."""
@@ -218,7 +272,7 @@ class Tokenizer:
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(vocabulary, lexicon)
             for texts in _slices(batches):
-                found = [encoder.encode(t.as_py()) for t in texts]
+                found = encoder.encode(texts.to_pylist())
                 offsets = np.cumsum([0, *map(len, found)]) // 4
                 yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
@@ -232,7 +286,7 @@ class Tokenizer:
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             bytes_of = _vocabulary(vocabulary).bytes_of
             for arrays in _slices(batches):
-                yield pa.array([b"".join([bytes_of[i] for i in (a.values.to_numpy().tolist() if a.is_valid else ())]).decode("utf-8", "replace")
+                yield pa.array([b"".join(map(bytes_of.__getitem__, a.values.to_numpy().tolist() if a.is_valid else ())).decode("utf-8", "replace")
                                 for a in arrays], pa.string())
 
         return decoded(ids)
