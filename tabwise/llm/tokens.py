@@ -35,7 +35,7 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 CUT = regex.compile(r"\S(?=\s)")
 
 #: Characters of a text taken at once, and words that a process remembers.
-CHARS_AT_ONCE, REMEMBERED = 100_000, 250_000
+CHARS_AT_ONCE, REMEMBERED = 100_000, 100_000
 
 #: Bytes of a piece that is merged side by side with others.
 SHORT = 32
