@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabwise.operators import models as M
 from tabwise.operators.metrics import accuracy as accuracy_of
-from tabwise.operators.metrics import classification_report, confusion_matrix
+from tabwise.operators.metrics import confusion_matrix, report_from_confusion
 from tabwise.operators.profile import task_for_labels
 from tabwise.plans.preparation import NonNegativeFeatures, label_name
 from tabwise.plans.selection import (
@@ -230,6 +230,7 @@ def score_new_batch(spark: SparkSession, folder: str) -> DataFrame:
     rows = spark.read.parquet(f"{out_dir}/rows")
     labelled = rows.where(F.col("label").isNotNull())
     accuracy_of(labelled).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/accuracy")
-    confusion_matrix(labelled).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/confusion")
-    classification_report(labelled).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report")
+    matrix = confusion_matrix(labelled)
+    matrix.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    report_from_confusion(matrix).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report")
     return rows

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +28,9 @@ from tabwise.operators.profile import value_counts
 from tabwise.operators.ranking import global_rank
 from tabwise.operators.stateful import StatEstimator, StatModel, param
 
-#: Categories per column applied as an in-plan literal; the rest of a
-#: column's dictionary becomes a table.
-HEAD_SIZE = 20_000
-#: Tail dictionaries up to this many rows are broadcast to the join.
-BROADCAST_TAIL_ROWS = 2_000_000
+#: Categories per column applied as an in-plan literal, which is searched entry
+#: by entry; the rest of a column's dictionary becomes a table.
+HEAD_SIZE = 300
 #: Distinct non-matching keys that rows without a tail value are spread over.
 _SPREAD = 4096
 
@@ -69,7 +68,8 @@ def fit_modes_and_dictionaries(df: DataFrame, cols: Sequence[str], *, fill: Sequ
     ``head_size`` categories in index order; ``tails`` maps a column with
     more categories to ``{"path", "size"}`` of a table ``(value, idx)``
     holding the rest, written under ``tail_dir``. ``where`` limits the rows
-    counted for every column except those in ``always``.
+    counted for every column except those in ``always``, the class labels,
+    whose dictionaries never have a tail: a classifier holds all classes anyway.
     """
     from tabwise.session import work_dir
 
@@ -84,7 +84,7 @@ def fit_modes_and_dictionaries(df: DataFrame, cols: Sequence[str], *, fill: Sequ
     counted = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     sizes = {r["column_name"]: int(r["m"]) for r in
              counted.groupBy("column_name").agg(F.count(F.lit(1)).alias("m")).collect()}
-    small = [c for c in chosen if sizes.get(c, 0) <= head_size + 1]
+    small = [c for c in chosen if c in always or sizes.get(c, 0) <= head_size + 1]
     large = [c for c in chosen if c not in small]
     counts: dict[str, dict] = {c: {} for c in chosen}
     if small:
@@ -165,9 +165,7 @@ def _join_tail(df: DataFrame, name: str, v: Column, idx: Column, tail: dict, mis
     spread = F.concat(F.lit("\u0000"), (F.abs(F.xxhash64(*[col(c) for c in df.columns])) % _SPREAD).cast("string"))
     staged = df.withColumn(f"_hi_{name}", idx).withColumn(f"_tk_{name}", F.when(needs, v).otherwise(spread)) \
                .withColumn(f"_nn_{name}", v.isNotNull())
-    small = table.limit(BROADCAST_TAIL_ROWS + 1).count() <= BROADCAST_TAIL_ROWS
-    joined = staged.join(F.broadcast(table) if small else table,
-                         F.col(f"_tk_{name}") == F.col(f"_tv_{name}"), "left")
+    joined = staged.join(table, F.col(f"_tk_{name}") == F.col(f"_tv_{name}"), "left")
     found = F.coalesce(F.col(f"_hi_{name}"), F.col(f"_ti_{name}"))
     enc = found if miss == "null" else F.when(F.col(f"_nn_{name}"), F.coalesce(found, F.lit(float(tail["size"]))))
     out = [enc.alias(name) if c == name else col(c) for c in df.columns]
@@ -216,12 +214,45 @@ class CategoryEncoder(StatEstimator):
         return CategoryEncoderModel(modes=modes, dictionaries=heads, tails=tails)
 
 
-class CategoryEncoderModel(StatModel):
+def _tail_path(model_path: str, column: str) -> str:
+    return f"{model_path}/tails/{hashlib.md5(column.encode()).hexdigest()}"
+
+
+class _DictionaryWriter(DefaultParamsWriter):
+    def __init__(self, instance: DictionaryModel):
+        super().__init__(instance)
+        self._tails = instance.get("tails")
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        for c, tail in self._tails.items():
+            self.sparkSession.read.parquet(tail["path"]).write.parquet(_tail_path(path, c))
+
+
+class _DictionaryReader(DefaultParamsReader):
+    def load(self, path: str) -> DictionaryModel:
+        model = super().load(path)
+        return model._set(tails={c: {**tail, "path": _tail_path(path, c)} for c, tail in model.get("tails").items()})
+
+
+class DictionaryModel(StatModel):
+    """A model with dictionaries; tail tables are saved in its own folder, which may be moved."""
+
+    tails = param("tails", "column name to the tail dictionary table and total size")
+
+    def write(self) -> DefaultParamsWriter:
+        return _DictionaryWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _DictionaryReader(cls)
+
+
+class CategoryEncoderModel(DictionaryModel):
     """Applies learned modes and dictionaries in place."""
 
     modes = param("modes", "column name to mode")
     dictionaries = param("dictionaries", "column name to head categories in index order")
-    tails = param("tails", "column name to the tail dictionary table and total size")
     _defaults = {"tails": {}}
 
     def __init__(self, modes: dict | None = None, dictionaries: dict | None = None, tails: dict | None = None):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.functions import col
+from tabwise.session import work_dir
 
 
 def accuracy(df: DataFrame, label: str = "label", predict: str = "predict") -> DataFrame:
@@ -39,7 +40,8 @@ def pair_counts(df: DataFrame, label: str = "label", predict: str = "predict") -
 def confusion_matrix(df: DataFrame, label: str = "label", predict: str = "predict") -> DataFrame:
     """``(label, predict, n)`` for every ordered pair of classes seen on
     either side, unseen pairs with 0; the cells sum to the row count."""
-    counts = pair_counts(df, label, predict)
+    work_dir(df.sparkSession)
+    counts = pair_counts(df, label, predict).checkpoint()  # the rows are read once, here
     seen = counts.select("label").union(counts.select("predict")).distinct().collect()
     classes = sorted((r[0] for r in seen), key=lambda v: (v is None, v))
     spark = df.sparkSession

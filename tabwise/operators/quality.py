@@ -1,5 +1,5 @@
 """Data-quality checks: constant or ID-like columns, sparse columns, zeros,
-missing values. Each check is one aggregate over the table, whatever its width.
+missing values. No check copies the table once per column, whatever its width.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.functions import as_value, col, column_types, is_numeric, missing, resolve_columns, to_long
+from tabwise.operators.profile import distinct_counts
 
 
 def _check_share(p: float) -> float:
@@ -24,10 +25,7 @@ def low_cardinality_columns(df: DataFrame, exclude: Iterable[str] = (), k: int =
     if k < 0:
         raise ValueError("k must not be negative")
     chosen = resolve_columns(df, None, exclude)
-    one = df.agg(*[F.count_distinct(col(c)).alias(f"d{i}") for i, c in enumerate(chosen)])
-    return to_long(one, {c: F.struct(F.col(f"d{i}").cast("bigint").alias("distinct_count"),
-                                     (F.col(f"d{i}") <= F.lit(k)).alias("flagged"))
-                         for i, c in enumerate(chosen)})
+    return distinct_counts(df, chosen, null_as_value=False).withColumn("flagged", F.col("distinct_count") <= k)
 
 
 def high_cardinality_columns(df: DataFrame, exclude: Iterable[str] = (), p: float = 0.95) -> DataFrame:
@@ -35,13 +33,9 @@ def high_cardinality_columns(df: DataFrame, exclude: Iterable[str] = (), p: floa
     rows reaching ``p`` marks an ID-like column. An empty table gives NULL."""
     p = _check_share(p)
     chosen = resolve_columns(df, None, exclude)
-    one = df.agg(F.count(F.lit(1)).alias("rows"),
-                 *[F.count_distinct(col(c)).alias(f"d{i}") for i, c in enumerate(chosen)])
-    fields = {}
-    for i, c in enumerate(chosen):
-        ratio = F.try_divide(F.col(f"d{i}").cast("double"), F.col("rows").cast("double"))
-        fields[c] = F.struct(ratio.alias("ratio"), F.coalesce(ratio >= F.lit(p), F.lit(False)).alias("flagged"))
-    return to_long(one, fields)
+    ratio = F.try_divide(F.col("distinct_count").cast("double"), F.lit(float(df.count())))
+    return distinct_counts(df, chosen, null_as_value=False).select(
+        "column_name", ratio.alias("ratio"), F.coalesce(ratio >= p, F.lit(False)).alias("flagged"))
 
 
 def high_null_columns(df: DataFrame, exclude: Iterable[str] = (), p: float = 0.5) -> DataFrame:

@@ -4,7 +4,7 @@ The preparation is fitted on training rows only: each string answer's mode
 and its dictionary after NULLs become the mode, each numeric answer's mean.
 The label dictionary is fitted on every labelled row, so a rare class keeps
 its index in both splits. Applying the fitted :class:`PreparationModel` is
-one projection: no join, no shuffle, and a row's output depends on that row
+one projection, plus a join for answers with very many categories, and a row's output depends on that row
 alone, which is what makes batch and stream scoring agree.
 """
 
@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from tabwise.functions import as_value, col, column_types, is_numeric, is_string
 from tabwise.operators.features import (
-    HEAD_SIZE, encode_columns, fit_modes_and_dictionaries, nominal_metadata,
+    HEAD_SIZE, DictionaryModel, encode_columns, fit_modes_and_dictionaries, nominal_metadata,
 )
-from tabwise.operators.stateful import StatModel, param
+from tabwise.operators.stateful import param
 
 #: Columns written by scoring; removed before a model is applied again.
 SCORE_COLUMNS = ("features", "rawPrediction", "probability", "predict", "prediction")
 
 
-class PreparationModel(StatModel):
+class PreparationModel(DictionaryModel):
     """Fitted fills and dictionaries for a fixed list of answer columns.
 
     Output columns: the key, ``split`` when present in the input, the
@@ -43,7 +43,6 @@ class PreparationModel(StatModel):
     means = param("means", "numeric answer to mean")
     labelCol = param("labelCol", "label column of the raw table")
     labels = param("labels", "label categories in index order")
-    tails = param("tails", "column name to the tail dictionary table and total size")
     outputPrefix = param("outputPrefix", "prefix of prepared answer columns; empty replaces them in place")
     _defaults = {"outputPrefix": "", "tails": {}}
 
@@ -115,8 +114,6 @@ class PreparationModel(StatModel):
         heads = {n: dicts[c] for n, c in names.items()}
         heads["label"] = self.get("labels")
         tail_of = {n: tails[c] for n, c in names.items() if c in tails}
-        if label in tails:
-            tail_of["label"] = tails[label]
         meta = {n: nominal_metadata(n, self.dictionary_size(c) + 1) for n, c in names.items()}
         return encode_columns(staged, values, heads, tail_of, unseen={"label": "null"}, metadata=meta)
 

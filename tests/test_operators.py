@@ -228,3 +228,15 @@ def test_smallest_keys_with_heavily_repeated_keys(spark):
     df = spark.createDataFrame(rows, "k long")
     assert features.smallest_keys(df, "k", 5) == [0, 1, 2, 3, 4]
     assert features.smallest_keys(df.where("k = 0"), "k", 5) == [0]
+
+
+def test_saved_dictionary_can_be_moved(spark, tmp_path):
+    rows = spark.range(2000).select(F.concat(F.lit("c"), F.col("id") % 1000).alias("c"))
+    model = features.CategoryEncoder(inputCols=["c"]).fit(rows)
+    assert model.get("tails")
+    model.write().save(str(tmp_path / "old"))
+    (tmp_path / "old").rename(tmp_path / "new")
+    moved = features.CategoryEncoderModel.load(str(tmp_path / "new"))
+    assert str(tmp_path / "new") in moved.get("tails")["c"]["path"]
+    found = moved.transform(rows).groupBy("c").count().collect()
+    assert {(r["c"], r["count"]) for r in found} == {(float(i), 2) for i in range(1000)}
