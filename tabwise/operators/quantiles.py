@@ -28,10 +28,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 DEFAULT_EXACT_LIMIT = 2_000_000
-_MAX_ROUNDS = 12
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Bracket:
     name: str
     lo: float
@@ -39,9 +38,6 @@ class _Bracket:
     below: int
     within: int
 
-    def holds(self, rank: int) -> bool:
-        return self.below <= rank < self.below + self.within
-
 
 def count_values(df: DataFrame, exprs: dict[str, Column]) -> dict[str, int]:
     """Number of non-NULL values of each expression, in one pass."""
@@ -73,9 +69,7 @@ def values_at_ranks(df: DataFrame, exprs: dict[str, Column], ranks: dict[str, Se
         if counts[n] > exact_limit:
             pending.append((n, r))
 
-    rounds = 0
-    while pending and rounds < _MAX_ROUNDS:
-        rounds += 1
+    while pending:
         pending = _narrow(df, exprs, brackets, pending, accuracy, exact_limit)
 
     result: dict[tuple[str, int], float] = {}
@@ -91,43 +85,47 @@ def values_at_ranks(df: DataFrame, exprs: dict[str, Column], ranks: dict[str, Se
 
 
 def _narrow(df, exprs, brackets, pending, accuracy, exact_limit):
-    """One round of approximate bracketing followed by a verifying count."""
+    """One round of approximate bracketing followed by a verifying count.
+
+    All ranks in one bracket share a sketch, and neighbouring ones their
+    proposed ends. The ends part the old bracket in five: each end value on its
+    own, and what lies below, between and above them. The counts tell which part
+    holds a rank, so a round always gets on, even beside a very frequent value.
+    """
     margin = 3.0 / accuracy
-    approx = []
-    for i, (n, r) in enumerate(pending):
-        b = brackets[(n, r)]
-        inside = F.when(exprs[n].between(F.lit(b.lo), F.lit(b.hi)), exprs[n])
-        q = (r - b.below + 0.5) / b.within
-        probs = [max(0.0, q - margin), min(1.0, q + margin)]
-        approx.append(F.percentile_approx(inside, probs, accuracy).alias(f"a{i}"))
-    row = df.agg(*approx).first()
-    proposals = []
-    for i, key in enumerate(pending):
-        found = row[f"a{i}"]
-        if found is None or found[0] is None or found[1] is None:
-            continue
-        proposals.append((key, float(found[0]), float(found[1])))
-    if not proposals:
-        return []
+    runs: dict[_Bracket, list[list[int]]] = {}
+    for key in sorted(pending):
+        own = runs.setdefault(brackets[key], [])
+        if own and key[1] == own[-1][-1] + 1:
+            own[-1].append(key[1])
+        else:
+            own.append([key[1]])
+    sketches = []
+    for i, (b, own) in enumerate(runs.items()):
+        inside = F.when(exprs[b.name].between(F.lit(b.lo), F.lit(b.hi)), exprs[b.name])
+        share = [((run[0] - b.below + 0.5) / b.within - margin, (run[-1] - b.below + 0.5) / b.within + margin) for run in own]
+        sketches.append(F.percentile_approx(inside, [min(max(q, 0.0), 1.0) for pair in share for q in pair], accuracy).alias(f"a{i}"))
+    found = df.agg(*sketches).first()
+    proposals = [(b, run, *found[i][2 * k:2 * k + 2]) for i, (b, own) in enumerate(runs.items()) for k, run in enumerate(own)]
 
     counts = []
-    for i, ((n, _), lo, hi) in enumerate(proposals):
-        e = exprs[n]
-        counts.append(F.count_if(e < F.lit(lo)).alias(f"b{i}"))
-        counts.append(F.count_if(e.between(F.lit(lo), F.lit(hi))).alias(f"w{i}"))
-    row = df.agg(*counts).first()
+    for b, _, lo, hi in proposals:
+        e = exprs[b.name]
+        counts += [F.count_if(c) for c in (e < lo, e <= lo, e < hi, e <= hi)]
+    counted = df.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)]).first()
 
     still = []
-    for i, ((n, r), lo, hi) in enumerate(proposals):
-        old = brackets[(n, r)]
-        cand = _Bracket(n, lo, hi, int(row[f"b{i}"]), int(row[f"w{i}"]))
-        if not cand.holds(r):
-            # The approximation missed the rank: keep the last verified
-            # bracket and select inside it, which stays exact.
-            continue
-        brackets[(n, r)] = cand
-        if cand.within > exact_limit and cand.lo != cand.hi and cand.within < old.within:
-            still.append((n, r))
+    for i, (b, run, lo, hi) in enumerate(proposals):
+        below_lo, to_lo, below_hi, to_hi = counted[4 * i:4 * i + 4]
+        parts = [(lo, lo, below_lo, to_lo), (hi, hi, below_hi, to_hi),
+                 (math.nextafter(lo, math.inf), math.nextafter(hi, -math.inf), to_lo, below_hi),
+                 (b.lo, math.nextafter(lo, -math.inf), b.below, below_lo),
+                 (math.nextafter(hi, math.inf), b.hi, to_hi, b.below + b.within)]
+        for r in run:
+            first, last, begin, end = next(part for part in parts if part[2] <= r < part[3])
+            brackets[(b.name, r)] = _Bracket(b.name, first, last, begin, end - begin)
+            if end - begin > exact_limit and first != last:
+                still.append((b.name, r))
     return still
 
 

@@ -3,10 +3,14 @@ within the error each promises."""
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
 from tabwise.jobs import cleaning, profiling
 from tabwise.jobs.survey import DOUBLE_ANSWERS
+from tabwise.operators.quantiles import exact_quantiles
 from tests.compare import duck
 
 NUMERIC = ["site_id", *DOUBLE_ANSWERS]
@@ -55,3 +59,13 @@ def test_approx_fences_rank(spark, mid_dir):
             assert lo - 0.001 * n <= p * n <= hi + 0.001 * n, (r["column_name"], p)
         assert r["lo"] == pytest.approx(r["q1"] - 3 * (r["q3"] - r["q1"]))
         assert r["hi"] == pytest.approx(r["q3"] + 3 * (r["q3"] - r["q1"]))
+
+
+def test_exact_quantiles_beside_a_very_frequent_value(spark):
+    # Two thirds of all rows are 5, and the quartiles lie among or right beside them.
+    values = [5.0] * 4000 + [i / 1000 for i in range(1000)] + [6 + i / 1000 for i in range(1000)] + [math.inf, -math.inf]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 1 / 6, 0.167, 0.5, 5 / 6, 0.84, 1.0]
+    ordered = sorted(values)
+    found = exact_quantiles(df, {"x": F.col("x")}, probs, method="lower", exact_limit=20, accuracy=50)["x"]
+    assert found == [ordered[max(math.ceil(p * len(ordered)) - 1, 0)] for p in probs]
