@@ -8,13 +8,16 @@ licence: the longest rules come first, and what a rule has used is gone.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwise.llm.common import row_key
 from tabwise.sources.tables import read_table
 
-#: Sentences of full licence texts and of notices, by identifier.
+#: Sentences of full licence texts and of notices, by identifier. The GPL's begin
+#: after "... is free software", where programs put their own names.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -25,8 +28,8 @@ SENTENCES = {
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-use": "you may not use this file except in compliance with the License.",
-    "gpl-grant-2": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
-    "gpl-grant-3": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-grant-2": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "gpl-grant-3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
 }
@@ -73,10 +76,10 @@ RULES = [
 ]
 
 #: What no known sentence lacks.
-LIKELY = r"(?i)\bunder\b|permission|copyright|terms of|redistribut|public domain|use this file"
+LIKELY = r"(?i)\bunder\b|permission|copyright|terms of|redistribut|public domain|use this file|at your option"
 
-#: Where a sentence ends: after its last sign, or at an empty line.
-BETWEEN_SENTENCES = r"(?<=[.;:!?])\s+|\n\s*\n"
+#: Where a sentence ends: after its last sign, or at an empty line. The point of "v. 2.0" is no end.
+BETWEEN_SENTENCES = r"(?<=[.;:!?])(?!(?<=\b[vV]\.)\W+\d)\s+|\n\s*\n"
 
 
 def reduced(sentence: Column) -> Column:
@@ -85,9 +88,15 @@ def reduced(sentence: Column) -> Column:
     return F.regexp_replace(plain, r"\bunder the\b", "under")
 
 
+def _parts(identifier: str) -> dict[str, str]:
+    """The sentences of a known text, cut like any text; where there are several, their identifiers have numbers."""
+    parts = re.split(BETWEEN_SENTENCES, SENTENCES.get(identifier, ""))
+    return {identifier: parts[0]} if len(parts) == 1 else {f"{identifier}/{n}": part for n, part in enumerate(parts, 1)}
+
+
 def known_sentences(spark: SparkSession) -> DataFrame:
     """The table of known sentences: identifier and reduced sentence."""
-    rows = [(i, piece) for i, piece in SENTENCES.items()]
+    rows = [part for i in SENTENCES for part in _parts(i).items()]
     rows += [(f"notice-{i}", f"{opening} {name}") for i, names in NAMES.items() for name in names for opening in OPENINGS]
     return spark.createDataFrame(rows, "sentence_id string, sentence string").select(
         "sentence_id", reduced(F.col("sentence")).alias("sentence")).distinct()
@@ -103,7 +112,8 @@ def _candidates(text: Column) -> Column:
 def _licences(sequence: Column) -> Column:
     """The licences in a sequence of sentence identifiers, each between two spaces of its own."""
     state = F.struct(sequence.alias("left"), F.array().cast("array<string>").alias("found"))
-    rules = F.array(*[F.struct(F.lit(" " + "  ".join(ids) + " ").alias("ids"), F.lit(name).alias("name")) for ids, name in RULES])
+    rules = F.array(*[F.struct(F.lit(" " + "  ".join(part for i in ids for part in _parts(i)) + " ").alias("ids"), F.lit(name).alias("name"))
+                       for ids, name in RULES])
     return F.aggregate(rules, state, lambda s, rule: F.when(F.contains(s["left"], rule["ids"]), F.struct(
         F.replace(s["left"], rule["ids"], F.lit(" | ")).alias("left"),
         F.array_union(s["found"], F.array(rule["name"])).alias("found"))).otherwise(s))["found"]

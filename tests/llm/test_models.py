@@ -101,6 +101,23 @@ def test_licenses(spark):
                for t in s.values())
 
 
+def test_each_license_rule_finds_its_own_text(spark):
+    notices = {f"notice-{name}": f"Licensed under the {forms[0]}." for name, forms in licenses.NAMES.items()}
+    texts = [("\n".join((licenses.SENTENCES | notices)[i] for i in ids), name) for ids, name in licenses.RULES]
+    texts += [("""# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.""", "GPL-2.0-or-later"), ("""This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""", "GPL-3.0-or-later"), ("""/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""", "MPL-2.0")]
+    rows = spark.createDataFrame([(i, t, "z") for i, (t, _) in enumerate(texts)], DOCS)
+    found = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(rows).collect()}
+    assert found == {i: [name] for i, (_, name) in enumerate(texts)}
+
+
 def test_archive_round_trip(spark):
     pages = [(i, f"http://www.b{i % 5}.org/{i}?q=é", ["<p>same</p>", None, f"<p>{i}</p>\r\n\r\n"][i % 3]) for i in range(60)]
     pages += [(None, None, "<p>same</p>"), (0, "http://[bad", "<p>same</p>")]
