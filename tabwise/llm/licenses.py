@@ -75,8 +75,8 @@ RULES = [
     *(([f"notice-{name}"], name) for name in NAMES),
 ]
 
-#: What no known sentence lacks.
-LIKELY = r"(?i)\bunder\b|permission|copyright|terms of|redistribut|public domain|use this file|at your option"
+#: What no known sentence lacks: single words, since a line may end between any two.
+LIKELY = r"(?i)(?<![\p{L}\p{N}])(under|option)(?![\p{L}\p{N}])|permission|copyright|redistribut|domain|compliance|mozilla"
 
 #: Where a sentence ends: after its last sign, or at an empty line. The point of "v. 2.0" is no end.
 BETWEEN_SENTENCES = r"(?<=[.;:!?])(?!(?<=\b[vV]\.)\W+\d)\s+|\n\s*\n"

@@ -113,6 +113,7 @@ the Free Software Foundation, either version 3 of the License, or
 (at your option) any later version.""", "GPL-3.0-or-later"), ("""/* This Source Code Form is subject to the terms of the Mozilla Public
  * License, v. 2.0. If a copy of the MPL was not distributed with this
  * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""", "MPL-2.0")]
+    texts += [("\n# ".join(t.split()), name) for t, name in texts]  # a line may end after any word
     rows = spark.createDataFrame([(i, t, "z") for i, (t, _) in enumerate(texts)], DOCS)
     found = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(rows).collect()}
     assert found == {i: [name] for i, (_, name) in enumerate(texts)}
