@@ -11,7 +11,9 @@ DISCOUNT, and what that leaves over is for words in pieces.
 
 from __future__ import annotations
 
+import math
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +29,9 @@ from tabwise.sources.tables import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-#: Bytes of a word looked at together. No piece crosses such a cut, so a very
-#: long word takes time in proportion to its length.
-STRETCH = 48
+#: Words of at most so many bytes are summed side by side. Longer ones are taken
+#: one by one, their pieces looked up for STRETCH bytes at once.
+SHORT, STRETCH = 48, 50_000
 
 #: Rounds of fitting, and what each piece counts on top of what is seen.
 ROUNDS, EXTRA = 3, 0.05
@@ -61,23 +63,57 @@ class Pieces:
         self.logs = np.log((seen + EXTRA) / (seen.sum() + EXTRA * self.size))
 
 
+def _add(sums: array, sources: np.ndarray, targets: np.ndarray, logs: np.ndarray) -> None:
+    """Adds to each target's sum its source's times the piece between them, one after the other; all are logarithms."""
+    for source, target, log in zip(sources.tolist(), targets.tolist(), logs.tolist()):
+        less, more = sums[source] + log, sums[target]
+        if less > more:
+            less, more = more, less
+        if less > -math.inf:
+            more += math.log1p(math.exp(less - more))
+        sums[target] = more
+
+
 class Lattice:
     """Sums over all cuts of many words at the same time."""
 
     def __init__(self, automaton: bytes, logs: np.ndarray):
         self.lexicon, self.logs = Lexicon(automaton), logs
 
-    def _stretches(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The words' bytes in rows of like length, with lengths and the words' numbers."""
-        cut = [(len(w) + 1 - i if len(w) + 1 - i < STRETCH else STRETCH, n, i) for n, w in enumerate(words) for i in range(0, len(w) + 1, STRETCH)]
-        cut.sort()
-        for begin in range(0, len(cut), 5000):
-            part = cut[begin:begin + 5000]
+    def _short(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The short words' bytes in rows of like length, with lengths and the words' numbers."""
+        short = sorted((len(w) + 1, n) for n, w in enumerate(words) if len(w) < SHORT)
+        for begin in range(0, len(short), 5000):
+            part = short[begin:begin + 5000]
             width = part[-1][0]
-            text = np.array([(b" " + words[n])[i:i + width] if i or len(words[n]) >= STRETCH else b" " + words[n] for _, n, i in part], f"S{width}")
-            sizes, owners, _ = np.array(part).T
+            text = np.array([b" " + words[n] for _, n in part], f"S{width}")
+            sizes, owners = np.array(part).T
             yield text.view(np.uint8).reshape(-1, width), sizes, owners
 
+    def _pieces(self, text: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces of a long word that begin in the STRETCH bytes from ``first`` on, in order: begins, ends and numbers."""
+        at = np.arange(first, min(first + STRETCH, len(text)))
+        state, number, end = np.full(len(at), self.lexicon.root), np.zeros(len(at), np.int64), at
+        found = [(at[:0], at[:0], number[:0])]
+        while len(at):
+            known, state, skipped = self.lexicon.moved(state, text[end])
+            at, state, number, end = at[known], state[known], number[known] + skipped[known], end[known] + 1
+            ends = self.lexicon.ends[state] == 1
+            found.append((at[ends], end[ends], number[ends]))
+            more = end < len(text)
+            at, state, number, end = at[more], state[more], number[more], end[more]
+        begins, ends, numbers = map(np.concatenate, zip(*found))
+        order = np.argsort(begins, kind="stable")
+        return begins[order], ends[order], numbers[order]
+
+    def _before(self, text: np.ndarray) -> np.ndarray:
+        """For each place in a long word, the logarithm of the sum over all cuts of what is before it."""
+        sums = array("d", [0.0]) + array("d", [-np.inf]) * len(text)
+        for first in range(0, len(text), STRETCH):
+            begins, ends, numbers = self._pieces(text, first)
+            _add(sums, begins, ends, self.logs[numbers])
+        return np.array(sums)
+
     def _steps(self, text: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """All pieces in all rows, by where they begin and end: the rows that have one, and which."""
         for begin in range(text.shape[1]):
@@ -96,18 +132,29 @@ class Lattice:
     def logarithms(self, words: list[bytes]) -> np.ndarray:
         """The natural logarithm of each word's probability."""
         found = np.zeros(len(words))
-        for text, sizes, owners in self._stretches(words):
+        for n, word in enumerate(words):
+            if len(word) >= SHORT:
+                found[n] = self._before(np.frombuffer(b" " + word, np.uint8))[-1]
+        for text, sizes, owners in self._short(words):
             sums = np.full((len(text), text.shape[1] + 1), -np.inf)
             sums[:, 0] = 0
             for begin, end, rows, pieces in self._steps(text, sizes):
                 sums[rows, end] = np.logaddexp(sums[rows, end], sums[rows, begin] + self.logs[pieces])
-            np.add.at(found, owners, sums[np.arange(len(text)), sizes])
+            found[owners] = sums[np.arange(len(text)), sizes]
         return found
 
     def seen(self, words: list[bytes]) -> np.ndarray:
         """How often each piece is expected in the words, over all their cuts."""
         found = np.zeros(len(self.logs))
-        for text, sizes, _ in self._stretches(words):
+        for word in words:
+            if len(word) >= SHORT:
+                text = np.frombuffer(b" " + word, np.uint8)
+                before, after = self._before(text), array("d", [-np.inf]) * len(text) + array("d", [0.0])
+                for first in reversed(range(0, len(text), STRETCH)):
+                    begins, ends, numbers = self._pieces(text, first)
+                    _add(after, ends[::-1], begins[::-1], self.logs[numbers][::-1])
+                    found += np.bincount(numbers, np.exp(before[begins] + self.logs[numbers] + np.frombuffer(after)[ends] - before[-1]), len(found))
+        for text, sizes, _ in self._short(words):
             steps, each = list(self._steps(text, sizes)), np.arange(len(text))
             before = np.full((len(text), text.shape[1] + 1), -np.inf)
             after = before.copy()

@@ -59,6 +59,27 @@ def test_lattice_sums_over_all_cuts():
     assert sum(seen * [len(p) for p in order]) == pytest.approx(5)  # the pieces make up the word
 
 
+def test_long_words_lose_no_cuts(monkeypatch):
+    pieces = {b" ": .1, b"a": .1, b"b": .1, b"ab": .3, b"bab": .2, b"abba": .2}
+    order = sorted(pieces)
+    lattice = lattice_lm.Lattice(compiled({p: [] for p in pieces}), np.log([pieces[p] for p in order]))
+    words = [b"ab" * 40, b"abba" * 30 + b"b", b"a" * 47, b"a" * 48, b"abx" * 30]
+    expected = []
+    for word in words:
+        text, sums = b" " + word, [1.0]
+        for end in range(1, len(text) + 1):
+            sums.append(sum(sums[end - len(p)] * weight for p, weight in pieces.items() if text[:end].endswith(p)))
+        expected.append(np.log(sums[-1]) if sums[-1] else -np.inf)
+    assert lattice.logarithms(words) == pytest.approx(expected)
+    seen = lattice.seen(words[:1])
+    monkeypatch.setattr(lattice_lm, "STRETCH", 7)
+    assert lattice.logarithms(words) == pytest.approx(expected)
+    assert lattice.seen(words[:1]) == pytest.approx(seen)
+    monkeypatch.setattr(lattice_lm, "SHORT", 1000)
+    assert lattice.seen(words[:1]) == pytest.approx(seen)
+    assert sum(seen * [len(p) for p in order]) == pytest.approx(81)  # the pieces make up the word
+
+
 def test_text_probabilities(spark):
     rows = [(i, "The cat\tsat " * (i % 3 + 1)) for i in range(30)] + [(40, None), (41, ""), (None, "the CAT"), (3, "dog " * 200), (3, "dog " * 200), (50, "z" * 3000)]
     frame = spark.createDataFrame([(i, t, "z") for i, t in rows], DOCS)
