@@ -11,6 +11,10 @@ import numpy as np
 SILENT = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object", "button", "select",
           "textarea", "audio", "video", "canvas", "map", "datalist", "dialog"}
 
+#: Elements that can stand in a head: those that hold something, and the others.
+HEAD_HOLDERS = {"title", "script", "style", "noscript", "noframes", "template"}
+HEAD_MARKS = {"html", "head", "meta", "link", "base", "basefont", "bgsound"}
+
 #: Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
@@ -68,12 +72,13 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag, attrs):
+        # The tags </head> and <body> may be left out: what can't stand in a head ends it.
+        if tag == "body" and self._silent[:1] == ["head"] or self._silent == ["head"] and tag not in HEAD_HOLDERS | HEAD_MARKS:
+            self._silent.clear()
         if self._silent:
-            if tag == self._silent[-1]:
+            if tag in HEAD_HOLDERS if self._silent == ["head"] else tag == self._silent[-1]:
                 self._silent.append(tag)
-            if tag != "body" or self._silent[0] != "head":
-                return
-            self._silent.clear()
+            return
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID or tag == "html":
@@ -118,6 +123,8 @@ class Page(HTMLParser):
         if self._silent:
             if tag == self._silent[-1]:
                 self._silent.pop()
+            elif tag == self._silent[0] == "head":
+                self._silent.clear()
             return
         if tag in INLINE:
             for i in range(len(self._open) - 1, 0, -1):
@@ -131,6 +138,8 @@ class Page(HTMLParser):
             self._end({tag}, set())
 
     def handle_data(self, data):
+        if self._silent == ["head"] and data.strip(" \t\n\f\r"):
+            self._silent.clear()
         if self._silent:
             return
         node = self._open[-1][1]

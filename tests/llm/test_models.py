@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabwise.llm import lattice_lm, licenses, main_text, quality, tokens, warc
+from tabwise.llm import dom, lattice_lm, licenses, main_text, quality, tokens, warc
 from tabwise.llm.lexicon import Lexicon, compiled
 
 DOCS = "doc_id long, text string, token_ids string"
@@ -162,6 +162,14 @@ def test_loser_tree_merges():
         assert list(warc.LoserTree(runs)) == sorted(x for r in runs for x in r)
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>t</title><meta charset=utf-8><style>p {}</style><p>one</p><div>two</div>",
+    "<head><template><div>no</div></template><noscript><p>no</p></noscript><h1>one</h1><p>two",
+    "<head><title>t</title>\n one<p>two", "<head><script>no</script></head><p>one<p>two", "<head><title>t</title><body><p>one<p>two"])
+def test_heads_end_without_their_end_tag(html):
+    assert ["".join(pieces).strip() for _, pieces, _ in dom.Page(html).blocks] == ["one", "two"]
+
+
 def test_page_texts(spark):
     words = "some longer words that make up a paragraph of an article, as they do. "
     page = ('<html><head><title>t</title></head><body><nav><ul><li><a href="/">Home</a></li><li><a href="/b">B</a></li></ul></nav>'
