@@ -110,11 +110,11 @@ def _labels(page: Page) -> np.ndarray:
 def train(pages: DataFrame, html_col: str = "html", practice_pages: int = PRACTICE_PAGES, seed: int = 5) -> BoostedTrees:
     """Trees that tell articles from their surroundings, learned from practice pages.
 
-    LENDING_PAGES pages or about as many lend their texts; only those reach the driver.
+    The LENDING_PAGES different pages with the smallest hashes lend their texts; only those reach the driver.
     """
-    small = pages.select(F.col(html_col).alias("html")).where(F.octet_length("html") <= LENDING_BYTES)
-    share = min(1.0, LENDING_PAGES / max(small.count(), 1))
-    lent = small.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * LENDING_PAGES).collect()
+    small = pages.select(F.col(html_col).alias("html"), F.xxhash64(html_col).alias("hash")).where(F.octet_length("html") <= LENDING_BYTES)
+    lowest = [r["hash"] for r in small.select("hash").distinct().orderBy("hash").limit(LENDING_PAGES).collect()]
+    lent = small.where(F.col("hash") <= lowest[-1]).dropDuplicates(["hash"]).collect() if lowest else []
     texts = sorted({"".join(pieces).strip() for r in lent for _, pieces, _ in Page(r["html"]).blocks} - {""})
     practice = Practice(texts, seed)
     parsed = [Page(practice.page()) for _ in range(practice_pages)]

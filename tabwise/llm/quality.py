@@ -77,7 +77,7 @@ def train(rows: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label")).dropna()
     share = min(1.0, max_rows / max(known.count(), 1))
-    sample = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = known.where(F.pmod(F.xxhash64("_id"), F.lit(2**62)) < int(share * 2**62))
     found = (rows.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
                  .join(F.broadcast(sample), "_id").select(_features(F.col("_text")).alias("f"), "_label").collect())
     return fitted(np.array([r["f"] for r in found]), np.array([r["_label"] for r in found]))

@@ -162,6 +162,23 @@ def test_loser_tree_merges():
         assert list(warc.LoserTree(runs)) == sorted(x for r in runs for x in r)
 
 
+def test_small_samples_of_many_rows_are_not_empty(spark, monkeypatch):
+    lent = []
+
+    class Practice(main_text.Practice):
+        def __init__(self, texts, seed):
+            lent.extend(texts)
+            super().__init__(texts, seed)
+
+    monkeypatch.setattr(main_text, "Practice", Practice)
+    monkeypatch.setattr(main_text, "LENDING_PAGES", 1)
+    main_text.train(spark.range(2_100_000).select(F.concat(F.lit("<p>page "), "id").alias("html")), practice_pages=20)
+    assert len(lent) == 1 and lent[0].startswith("page ")
+    monkeypatch.setattr(quality, "fitted", lambda features, labels: len(labels))
+    labels = spark.range(20_000_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"))
+    assert 0 < quality.train(labels.withColumn("text", F.lit("a")), labels, max_rows=15) < 50
+
+
 @pytest.mark.parametrize("html", [
     "<html><head><title>t</title><meta charset=utf-8><style>p {}</style><p>one</p><div>two</div>",
     "<head><template><div>no</div></template><noscript><p>no</p></noscript><h1>one</h1><p>two",
