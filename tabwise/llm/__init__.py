@@ -13,4 +13,7 @@ that applies it to the ``documents`` or ``pages`` table of a folder:
 * ``sharding``        – contiguous shards of equal bytes
 * ``simhash``         – near copies by fingerprints a few bits apart
 * ``main_text``       – the article text of a web page
+* ``spelling``        – words one edit apart, each led to its most frequent form
+* ``alignment``       – how the tokens of two tokenizers correspond
+* ``mixing``          – a mix of sources by their weights
 """

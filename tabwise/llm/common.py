@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import string
+import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwise.session import new_run_dir
+from tabwise.session import new_run_dir, work_dir
 
 
 def ascii_lower(text: Column) -> Column:
@@ -35,3 +36,16 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def share_file(spark: SparkSession, content: bytes, kind: str) -> str:
+    """Sends a file to all executors, by way of the shared work folder; returns its name."""
+    name = f"{kind}-{uuid.uuid4().hex}"
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark)}/tokens/{name}")
+    files = path.getFileSystem(context._jsc.hadoopConfiguration())
+    stream = files.create(path)
+    stream.write(content)
+    stream.close()
+    context.addFile(files.makeQualified(path).toString())
+    return name

@@ -11,7 +11,6 @@ from __future__ import annotations
 import heapq
 import json
 import os
-import uuid
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,9 +21,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwise.llm.common import written
+from tabwise.llm.common import share_file, written
 from tabwise.llm.lexicon import Lexicon, compiled
-from tabwise.session import work_dir
 from tabwise.sources.tables import read_table
 
 #: The parts of a text that are merged on their own: English contractions,
@@ -213,19 +211,6 @@ def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield batch.slice(i, ROWS_AT_ONCE)
 
 
-def _shared(spark: SparkSession, content: bytes, kind: str) -> str:
-    """Sends a file to all executors, by way of the shared work folder; returns its name."""
-    name = f"{kind}-{uuid.uuid4().hex}"
-    context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(f"{work_dir(spark)}/tokens/{name}")
-    files = path.getFileSystem(context._jsc.hadoopConfiguration())
-    stream = files.create(path)
-    stream.write(content)
-    stream.close()
-    context.addFile(files.makeQualified(path).toString())
-    return name
-
-
 def frequent_words(corpus: DataFrame, text_col: str, most: int) -> list[str]:
     """The most frequent runs of letters, ``most`` at most and in no order.
 
@@ -260,9 +245,9 @@ class Tokenizer:
         pieces = [p.encode() for w in frequent_words(corpus, text_col, frequent) for p in (w, " " + w) if len(p) <= 40]
         spark = corpus.sparkSession
         with open(path, "rb") as f:
-            self._vocabulary = _shared(spark, f.read(), "vocabulary")
+            self._vocabulary = share_file(spark, f.read(), "vocabulary")
         ids = [np.frombuffer(i, np.int32).tolist() for i in vocabulary.merged(pieces)]
-        self._lexicon = _shared(spark, compiled(dict(zip(pieces, ids))), "lexicon")
+        self._lexicon = share_file(spark, compiled(dict(zip(pieces, ids))), "lexicon")
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text column as an array; empty for NULL."""
@@ -305,11 +290,15 @@ def round_trip(rows: DataFrame, tokenizer_path: str, id_col: str = "doc_id", tex
 
 
 def tokenized(rows: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
-    """``rows`` with ``token_ids`` in place of the text, and ``intact``: whether decoding gives the text back."""
+    """``rows`` with ``token_ids`` in place of the text, and ``intact``: whether decoding gives the text back.
+
+    Columns of ``rows`` with these two names are replaced.
+    """
     tokenizer = Tokenizer(tokenizer_path, rows, text_col)
-    others = [c for c in rows.columns if c != text_col]
-    return (rows.withColumn("token_ids", tokenizer.encode(F.col(text_col)))
-                .select(*others, "token_ids", (tokenizer.decode(F.col("token_ids")) == F.coalesce(text_col, F.lit(""))).alias("intact")))
+    others = [c for c in rows.columns if c not in (text_col, "token_ids", "intact")]
+    text = F.coalesce(F.col("_text"), F.lit(""))
+    return (rows.select(*others, F.col(text_col).alias("_text")).withColumn("token_ids", tokenizer.encode(F.col("_text")))
+                .select(*others, "token_ids", (tokenizer.decode(F.col("token_ids")) == text).alias("intact")))
 
 
 def document_tokens(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
