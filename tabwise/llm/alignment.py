@@ -13,6 +13,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from tabwise.sources.tables import read_table
 #: How the byte-level vocabulary cuts a text before merging.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Windows that a process remembers, and texts handed back at once.
+#: Windows that a process remembers from one batch of texts to the next, and texts in a batch.
 REMEMBERED, ROWS_AT_ONCE = 100_000, 100
 
 #: Pairs of ids whose counts are sent to all executors, at some 60 bytes each; more are joined by a shuffle.
@@ -38,42 +39,69 @@ LINKS = "array<struct<a: int, b: int, times: int>>"
 
 
 class Tokens:
-    """Each token's bytes, their number, and whether they begin with a space."""
+    """What is known of each token of a vocabulary: its bytes, their number, whether a space begins them, its id as text."""
 
-    def __init__(self, of: list[bytes]):
-        self.bytes_of = of
-        self.sizes = np.array([len(t) for t in of])
-        self.spaced = np.array([t.startswith(b" ") for t in of])
+    def __init__(self, bytes_of: list[bytes], last_sign: str):
+        self.bytes_of = bytes_of
+        self.sizes = np.array([len(t) for t in bytes_of])
+        self.spaced = np.array([t.startswith(b" ") for t in bytes_of])
+        # By whether the token is the last of its side of a group.
+        self.written = np.array([[f"{i}{sign}" for i in range(len(bytes_of))] for sign in (",", last_sign)], object)
 
-    def cover(self, ids: list[int], text: bytes) -> bool:
-        return b"".join(map(self.bytes_of.__getitem__, ids)) == text
+    def marked(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that begin with a space, and the byte at which each begins."""
+        sizes, at = self.sizes[ids], np.flatnonzero(self.spaced[ids])
+        return at, (np.cumsum(sizes) - sizes)[at]
 
 
-def aligned(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, list[tuple[int, int]]]:
-    """The groups and links of two id lists that cover the same bytes.
+class Window(NamedTuple):
+    """The groups of a window, their number, and its links as 64-bit codes."""
+
+    groups: str
+    n_groups: int
+    links: bytes
+
+
+def aligned(windows: list[tuple[bytes, bytes]], a_tokens: Tokens, b_tokens: Tokens) -> list[Window]:
+    """Aligns many windows, each a pair of id tuples that cover the same bytes.
 
     A group ends where a token of both ends; groups are written
-    ``a1,a2|b1;a3|b2,b3``. A link is a pair of tokens that share a byte.
+    ``a1,a2|b1;a3|b2,b3``. A link is a pair of tokens that share a byte. The
+    windows are laid end to end, so that one search serves them all.
     """
-    groups, links, i, j, begin = [], [], 0, 0, (0, 0)
-    a_end, b_end = a_sizes[0], b_sizes[0]
-    while True:
-        links.append((a[i], b[j]))
-        both = a_end == b_end
-        if a_end <= b_end:
-            i += 1
-        if both or b_end < a_end:
-            j += 1
-        if both:
-            groups.append(f"{','.join(map(str, a[begin[0]:i]))}|{','.join(map(str, b[begin[1]:j]))}")
-            begin = (i, j)
-            if i == len(a):
-                return ";".join(groups), links
-            a_end, b_end = a_end + a_sizes[i], b_end + b_sizes[j]
-        elif a_end < b_end:
-            a_end += a_sizes[i]
-        else:
-            b_end += b_sizes[j]
+    a, b = (np.frombuffer(b"".join(side), np.int32) for side in zip(*windows))
+    a_ends, b_ends = np.cumsum(a_tokens.sizes[a]), np.cumsum(b_tokens.sizes[b])
+    until = np.searchsorted(b_ends, a_ends)  # the token of b that covers each last byte
+    since = np.searchsorted(b_ends, a_ends - a_tokens.sizes[a], "right")
+    a_last = b_ends[until] == a_ends
+    b_last = np.zeros(len(b), bool)
+    b_last[until[a_last]] = True
+    a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+    order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+    texts = np.concatenate([a_tokens.written[a_last.astype(int), a], b_tokens.written[b_last.astype(int), b]])[order].tolist()
+    partners = until - since + 1
+    starts = np.cumsum(partners) - partners
+    partner = np.arange(partners.sum()) - np.repeat(starts - since, partners)
+    codes = (np.repeat(a.astype(np.int64), partners) << 32 | b[partner]).tobytes()
+    a_cuts = np.cumsum([0, *(len(x) // a.itemsize for x, _ in windows)])
+    b_cuts = np.cumsum([0, *(len(y) // b.itemsize for _, y in windows)])
+    text_cuts = (a_cuts + b_cuts).tolist()
+    link_cuts = (np.append(starts, len(partner))[a_cuts] * 8).tolist()
+    group_counts = np.diff(np.append(a_group, a_last.sum())[a_cuts]).tolist()
+    return [Window("".join(texts[i:j])[:-1], n, codes[k:m])
+            for i, j, n, k, m in zip(text_cuts, text_cuts[1:], group_counts, link_cuts, link_cuts[1:])]
+
+
+class Alignment(NamedTuple):
+    """How the tokens of one text correspond: numbers, groups, distinct links as 64-bit codes and how often each occurs."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    n_links: int
+    groups: str
+    links: np.ndarray
+    times: np.ndarray
 
 
 class Aligner:
@@ -84,47 +112,40 @@ class Aligner:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.a = tiktoken.Encoding("bytes", pat_str=PIECE, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
-        in_order = sorted(ranks, key=ranks.__getitem__)
-        self.a_tokens = Tokens(in_order)
-        self.b_tokens = Tokens([self._piece_bytes(i) for i in range(self.b.vocab_size())])
-        self.known: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
+        self.a_tokens = Tokens(sorted(ranks, key=ranks.__getitem__), "|")
+        self.b_tokens = Tokens([self._piece_bytes(i) for i in range(self.b.vocab_size())], ";")
+        self.known: dict[tuple[bytes, bytes], Window] = {}
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _window(self, key: tuple[bytes, bytes]) -> tuple[str, int, bytes]:
-        """The groups of a window, their number, and its links as 64-bit codes."""
-        a, b = (np.frombuffer(ids, np.int32) for ids in key)
-        groups, links = aligned(a.tolist(), b.tolist(), self.a_tokens.sizes[a].tolist(), self.b_tokens.sizes[b].tolist())
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        found = self.known[key] = groups, groups.count(";") + 1, np.array([x << 32 | y for x, y in links], np.int64).tobytes()
-        return found
-
-    def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
-        """Numbers of tokens in both, of groups and of links; the groups; the distinct links and how often each occurs."""
+    def _windows(self, text: str) -> tuple[int, int, list[tuple[bytes, bytes]]]:
+        """The numbers of tokens, and the id tuples between the places where marked tokens of both begin."""
         a_ids, b_ids = self.a.encode_ordinary(" " + text), self.b.encode(text)
         whole = b" " + text.encode()
-        if not text or not self.a_tokens.cover(a_ids, whole) or not self.b_tokens.cover(b_ids, whole):
-            none = np.zeros(0, np.int64)
-            return 0, 0, 0, 0, "", none, none
-        sides = []
-        for tokens, ids in ((self.a_tokens, a_ids), (self.b_tokens, b_ids)):
-            ids = np.array(ids, np.int32)
-            sizes = tokens.sizes[ids]
-            marked = np.flatnonzero(tokens.spaced[ids])
-            sides.append((ids.tobytes(), marked * ids.itemsize, (np.cumsum(sizes) - sizes)[marked]))
-        (a, a_marked, a_places), (b, b_marked, b_places) = sides
+        if not text or self.a.decode_bytes(a_ids) != whole or b"".join(map(self.b_tokens.bytes_of.__getitem__, b_ids)) != whole:
+            return 0, 0, []
+        a, b = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
+        (a_at, a_places), (b_at, b_places) = self.a_tokens.marked(a), self.b_tokens.marked(b)
         _, in_a, in_b = np.intersect1d(a_places, b_places, assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = [*a_marked[in_a].tolist(), len(a)], [*b_marked[in_b].tolist(), len(b)]
-        known, found = self.known, []
-        for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:]):
-            key = a[i:j], b[k:m]
-            found.append(known.get(key) or self._window(key))
-        groups, counts, links = zip(*found)
-        codes = np.frombuffer(b"".join(links), np.int64)
-        return len(a_ids), len(b_ids), sum(counts), len(codes), ";".join(groups), *np.unique(codes, return_counts=True)
+        a_cuts, b_cuts = [*(a_at[in_a] * 4).tolist(), 4 * len(a)], [*(b_at[in_b] * 4).tolist(), 4 * len(b)]
+        a, b = a.tobytes(), b.tobytes()
+        return len(a_ids), len(b_ids), [(a[i:j], b[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
+
+    def align(self, texts: list[str]) -> list[Alignment]:
+        """How the tokens of each text correspond. New windows of all texts are aligned together."""
+        cut = [self._windows(t) for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if new := list(set().union(*[windows for *_, windows in cut]).difference(self.known)):
+            self.known.update(zip(new, aligned(new, self.a_tokens, self.b_tokens)))
+        found = []
+        for n_a, n_b, windows in cut:
+            groups, counts, links = zip(*map(self.known.__getitem__, windows)) if windows else ((), (), ())
+            codes = np.frombuffer(b"".join(links), np.int64)
+            found.append(Alignment(n_a, n_b, sum(counts), len(codes), ";".join(groups), *np.unique(codes, return_counts=True)))
+        return found
 
 
 @cache
@@ -155,7 +176,7 @@ def alignments(rows: DataFrame, ranks_path: str, pieces_path: str, id_col: str =
         for batch in batches:
             for i in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch.slice(i, ROWS_AT_ONCE)
-                *numbers, groups, codes, times = zip(*map(aligner.align, part.column(1).to_pylist()))
+                *numbers, groups, codes, times = zip(*aligner.align(part.column(1).to_pylist()))
                 codes, ends = np.concatenate(codes), np.cumsum([0, *map(len, codes)])
                 pairs = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (codes >> 32, codes & 0xFFFFFFFF, np.concatenate(times))],
                                                    ["a", "b", "times"])

@@ -73,10 +73,10 @@ def test_forgotten_windows_are_aligned_again(monkeypatch):
     folder = os.environ["TOKENIZER_DIR"]
     aligner = alignment.Aligner(os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
     text = "some words that return, some words that return"
-    before = aligner.align(text)[:5]
+    before = aligner.align([text])[0].groups
     monkeypatch.setattr(alignment, "REMEMBERED", 2)
-    aligner.known.clear()
-    assert aligner.align(text)[:5] == before and len(aligner.known) <= 2
+    assert aligner.align(["other words", text, ""])[1].groups == before
+    assert len(aligner.align([""])) == 1 and not aligner.known
 
 
 def test_no_documents(spark):
