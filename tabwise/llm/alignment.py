@@ -10,6 +10,7 @@ How many documents hold each pair of linked ids is counted over the corpus.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from collections.abc import Iterator
 from functools import cache
@@ -134,7 +135,20 @@ class Aligner:
         return len(a_ids), len(b_ids), [(a[i:j], b[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
 
     def align(self, texts: list[str]) -> list[Alignment]:
-        """How the tokens of each text correspond. New windows of all texts are aligned together."""
+        """How the tokens of each text correspond. New windows of all texts are aligned together.
+
+        The search for unused cycles is off meanwhile: the many tuples made here
+        have none, and looking through them takes a third of the time.
+        """
+        searching = gc.isenabled()
+        gc.disable()
+        try:
+            return self._align(texts)
+        finally:
+            if searching:
+                gc.enable()
+
+    def _align(self, texts: list[str]) -> list[Alignment]:
         cut = [self._windows(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
