@@ -155,16 +155,20 @@ def fitted_preparation(spark: SparkSession, folder: str) -> PreparationModel:
     return prep
 
 
+def fit_clamped(data: DataFrame) -> tuple[OutlierCapperModel, PreparationModel]:
+    """Fences and preparation learned from the training rows of ``data``, which has a ``split`` column."""
+    fences = OutlierCapper(inputCols=DOUBLE_ANSWERS, k=3.0).fit(data.where(F.col("split") == "train"))
+    return fences, fit_preparation(fences.transform(data), key=KEY, answers=answers_of(data), label=LABEL,
+                                   train=F.col("split") == "train")
+
+
 def clamped_preparation(spark: SparkSession, folder: str) -> tuple[OutlierCapperModel, PreparationModel]:
     """Fences (k = 3) for the numeric answers from the training rows, and the
     preparation fitted after clamping to them; saved like ``fitted_preparation``."""
     path = state_dir(spark, folder, "clamped")
     if finished(spark, path):
         return OutlierCapperModel.load(f"{path}/fences"), PreparationModel.load(f"{path}/preparation")
-    data = split_training_file(spark, folder)
-    fences = OutlierCapper(inputCols=DOUBLE_ANSWERS, k=3.0).fit(data.where(F.col("split") == "train"))
-    prep = fit_preparation(fences.transform(data), key=KEY, answers=answers_of(data), label=LABEL,
-                           train=F.col("split") == "train")
+    fences, prep = fit_clamped(split_training_file(spark, folder))
     fences.write().overwrite().save(f"{path}/fences")
     prep.write().overwrite().save(f"{path}/preparation")
     finish(spark, path)

@@ -17,10 +17,9 @@ from tabwise.operators import models as M
 from tabwise.operators.metrics import accuracy as accuracy_of
 from tabwise.operators.metrics import confusion_matrix, report_from_confusion
 from tabwise.operators.profile import task_for_labels
-from tabwise.plans.preparation import NonNegativeFeatures, label_name
+from tabwise.plans.preparation import label_name
 from tabwise.plans.selection import (
-    CLAMPED, FEATURE_PREFIX, Comparison, compare_models as compare, feature_stages, load_model, preparation_of,
-    save_model, score,
+    Comparison, compare_models as compare, fit_classifier, input_kind, load_model, preparation_of, save_model, score,
     winner_reports,
 )
 from tabwise.jobs.features import clamped_preparation, fitted_preparation, split_training_file
@@ -36,17 +35,9 @@ def _obese_label(prep):
 
 def _fit_one(spark: SparkSession, folder: str, name: str, *, binary: bool = False) -> PipelineModel:
     """Fit one candidate on the training rows; the pipeline includes the preparation."""
-    first = list(clamped_preparation(spark, folder)) if name in CLAMPED else [fitted_preparation(spark, folder)]
-    prep = first[-1] = first[-1].with_prefix(FEATURE_PREFIX)
-    prepared = PipelineModel(first).transform(split_training_file(spark, folder))
-    if binary:
-        prepared = prepared.withColumn("label", _obese_label(prep))
-    train = prepared.where(F.col("split") == "train")
-    stages = feature_stages(prep, train, None)
-    extra = [NonNegativeFeatures()] if name == "naive_bayes" else []
-    feats = PipelineModel(stages + extra).transform(train)
-    model = M.build(name, max_bins=prep.max_category_count()).fit(feats)
-    return PipelineModel(first + stages + extra + [model])
+    first = clamped_preparation(spark, folder) if input_kind(name) == "clamped" else [fitted_preparation(spark, folder)]
+    train = split_training_file(spark, folder).where(F.col("split") == "train")
+    return fit_classifier(first, train, name, label_fn=_obese_label(first[-1]) if binary else None)
 
 
 def _test_predictions(spark: SparkSession, folder: str, name: str, *, binary: bool = False) -> DataFrame:

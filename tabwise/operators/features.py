@@ -5,9 +5,8 @@ ties in code-point order, fitted with one distributed count per
 ``(column, value)``. The most frequent categories of a column (up to
 ``head_size``) are applied as an in-plan map literal: one projection, no
 join. A column with more categories keeps the rest, its tail, as a
-dictionary table indexed by a distributed ranking; only rows holding a tail
-value are joined to it, and every other row carries a spread-out key that
-matches nothing, so a hot category never lands in one task. Encoded columns
+dictionary table indexed by a distributed ranking; only rows holding a value
+outside the head are joined to it, so a hot category never lands in one task. Encoded columns
 carry ML nominal metadata, so tree models treat them as categories. Values
 absent from a dictionary get the index equal to its size.
 """
@@ -15,9 +14,12 @@ absent from a dictionary get the index equal to its size.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import Column, DataFrame
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tabwise.functions import as_value, col, column_types, is_numeric, is_string, is_train_row, resolve_columns
 from tabwise.operators.profile import value_counts
+from tabwise.operators.quantiles import exact_quantiles
 from tabwise.operators.ranking import global_rank
 from tabwise.operators.stateful import StatEstimator, StatModel, param
 
@@ -127,31 +130,38 @@ def _split_dictionary(counted: DataFrame, c: str, fill: bool, head_size: int, ta
 
 
 def encode_columns(df: DataFrame, values: dict[str, Column], heads: dict, tails: dict, *,
-                   unseen: dict[str, str] | None = None, metadata: dict[str, dict] | None = None,
-                   names: dict[str, str] | None = None) -> DataFrame:
+                   unseen: dict[str, str] | None = None, metadata: dict[str, dict] | None = None) -> DataFrame:
     """Add the encoded index of each ``values`` expression as a double column.
 
     ``values`` maps an output name to the (already mode-filled) text to
     encode; ``heads``/``tails`` are the dictionaries by output name. Head
-    categories come from a literal map; tail values from a join with the
-    tail table, which only rows holding a tail value take part in.
+    categories come from a literal map. Only rows that hold a value outside
+    the head of a column with a tail are joined with its table; all others are
+    encoded where they are and never shuffled, however large the table is.
+    That reads ``df`` twice, so it must give the same rows each time. A stream's
+    rows are joined together, as its state must not be kept twice.
     """
-    unseen = unseen or {}
-    metadata = metadata or {}
+    unseen, metadata = unseen or {}, metadata or {}
+    sizes = {n: tails[n]["size"] if n in tails else len(heads[n]) for n in values}
+    rare = [F.coalesce(~v.isin(heads[n]), F.lit(False)) for n, v in values.items() if n in tails]
+    if rare and not df.isStreaming:
+        looked_up = reduce(or_, rare)
+        out = _encoded(df.where(~looked_up), values, heads, {}, sizes, unseen).unionByName(
+            _encoded(df.where(looked_up), values, heads, tails, sizes, unseen))
+    else:
+        out = _encoded(df, values, heads, tails, sizes, unseen)
+    return out.select(*[col(c).alias(c, metadata=metadata[c]) if c in metadata else col(c) for c in out.columns])
+
+
+def _encoded(df: DataFrame, values: dict[str, Column], heads: dict, tails: dict, sizes: dict, unseen: dict) -> DataFrame:
     out = df
     for name, v in values.items():
-        head = heads[name]
-        tail = tails.get(name)
-        size = tail["size"] if tail else len(head)
         miss = "null" if unseen.get(name) == "null" else "extra"
-        idx = encode_expr(v, head, unseen="null")
-        if tail is None:
-            enc = idx if miss == "null" else F.when(v.isNotNull(), F.coalesce(idx, F.lit(float(size))))
-            out = out.withColumn(name, enc)
+        idx = encode_expr(v, heads[name], unseen="null")
+        if name in tails:
+            out = _join_tail(out, name, v, idx, tails[name], miss)
         else:
-            out = _join_tail(out, name, v, idx, tail, miss)
-        if name in metadata:
-            out = out.withColumn(name, col(name).alias(name, metadata=metadata[name]))
+            out = out.withColumn(name, idx if miss == "null" else F.when(v.isNotNull(), F.coalesce(idx, F.lit(float(sizes[name])))))
     return out
 
 
@@ -350,6 +360,46 @@ class ColumnScalerModel(StatModel):
         return df.select(*out)
 
 
+class QuantileBinner(StatEstimator):
+    """Learns up to ``bins`` ranges of about equal row counts per numeric column.
+
+    Tree models get the number of a value's range instead of the value. They
+    need as many bins as the largest dictionary has categories, and would
+    otherwise give every numeric column that many candidate splits too.
+    """
+
+    inputCols = param("inputCols", "numeric columns without missing values")
+    bins = param("bins", "most ranges per column")
+    _defaults = {"bins": 64}
+
+    def __init__(self, inputCols: list[str] | None = None, bins: int | None = None):
+        super().__init__(inputCols=inputCols, bins=bins)
+
+    def _fit(self, df: DataFrame) -> "QuantileBinnerModel":
+        cols, bins = resolve_columns(df, self.get("inputCols")), self.get("bins")
+        probs = [i / bins for i in range(1, bins)]
+        found = exact_quantiles(df, {c: col(c) for c in cols}, probs, method="lower") if cols else {}
+        return QuantileBinnerModel(cuts={c: sorted({v for v in vs if v is not None}) for c, vs in found.items()})
+
+
+class QuantileBinnerModel(StatModel):
+    """Replaces each value by how many of its column's cuts are at or below it."""
+
+    cuts = param("cuts", "column name to increasing cuts")
+
+    def __init__(self, cuts: dict | None = None):
+        super().__init__(cuts=cuts)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        cuts = {c: v for c, v in self.get("cuts").items() if v}
+        if not cuts:
+            return df
+        binned = Bucketizer(splitsArray=[[-math.inf, *v, math.inf] for v in cuts.values()], inputCols=list(cuts),
+                            outputCols=[f"_bin_{c}" for c in cuts], handleInvalid="keep").transform(df)
+        # Without the metadata that would make the ranges categories without an order.
+        return binned.select(*[col(f"_bin_{c}").alias(c, metadata={}) if c in cuts else col(c) for c in df.columns])
+
+
 def minmax_scale(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Scale ``cols`` to ``(x - min) / (max - min)`` with the table's own range."""
     return ColumnScaler(inputCols=list(cols), method="minmax").fit(df).transform(df)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwise.operators import models as M
-from tabwise.operators.features import ColumnScaler, assembler
+from tabwise.operators.features import ColumnScaler, QuantileBinner, assembler
 from tabwise.operators.metrics import auc_value, confusion_matrix, report_from_confusion
 from tabwise.plans.preparation import NonNegativeFeatures, PreparationModel, label_name
 
@@ -49,18 +49,26 @@ class Comparison:
 CLAMPED = ("logistic_regression",)
 
 
-def feature_stages(prep: PreparationModel, prepared_train: DataFrame, scaling: str | None):
-    """Stages fitted on training rows: the optional scaler, and the assembler."""
+def input_kind(name: str) -> str:
+    """Which answers a candidate sees: ``clamped``, ``binned`` or ``plain``."""
+    return "binned" if name in M.TREE_MODELS else "clamped" if name in CLAMPED else "plain"
+
+
+def feature_stages(prep: PreparationModel, prepared_train: DataFrame, scaling: str | None, *, binned: bool = False):
+    """Stages fitted on training rows: the optional scaler and binner, and the assembler."""
     cols = prep.feature_names()
     stages = []
     if scaling is not None:
         stages.append(ColumnScaler(inputCols=cols, method=scaling, constantValue=0.0).fit(prepared_train))
+    if binned:
+        numbers = [c for c in cols if c not in prep.categorical_names()]
+        stages.append(QuantileBinner(inputCols=numbers).fit(PipelineModel(stages).transform(prepared_train)))
     stages.append(assembler(cols))
     return stages
 
 
-def _assembled(first: list, data: DataFrame, scaling: str | None, label_fn) -> tuple[list, DataFrame]:
-    """All stages up to the feature vector, and the persisted vectors of ``data``.
+def _assembled(first: list, data: DataFrame, scaling: str | None, label_fn, kinds: Sequence[str]) -> dict[str, tuple[list, DataFrame]]:
+    """For each kind of input, all stages up to the feature vector and the persisted vectors of ``data``.
 
     ``first`` ends with the preparation.
     """
@@ -71,14 +79,35 @@ def _assembled(first: list, data: DataFrame, scaling: str | None, label_fn) -> t
     # The prepared rows feed the scaler and the assembly: keep the needed
     # columns once instead of preparing the raw table each time.
     prepared = prepared.select(prep.get("key"), "split", *prep.feature_names(), "label").persist(StorageLevel.MEMORY_AND_DISK)
+    made = {}
     try:
-        stages = feature_stages(prep, prepared.where(F.col("split") == "train"), scaling)
-        features = PipelineModel(stages).transform(prepared).select(
-            prep.get("key"), "split", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-        features.count()
+        for kind in kinds:
+            stages = feature_stages(prep, prepared.where(F.col("split") == "train"), scaling, binned=kind == "binned")
+            features = PipelineModel(stages).transform(prepared).select(
+                prep.get("key"), "split", "features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+            features.count()
+            made[kind] = first + stages, features
     finally:
         prepared.unpersist()
-    return first + stages, features
+    return made
+
+
+def fit_classifier(first: Sequence, train: DataFrame, name: str, *, label_fn=None) -> PipelineModel:
+    """Fit one candidate on the raw rows of ``train``.
+
+    ``first`` holds the fitted stages up to the preparation; they become part
+    of the pipeline, which therefore scores raw rows.
+    """
+    prep = first[-1].with_prefix(FEATURE_PREFIX)
+    first = [*first[:-1], prep]
+    prepared = PipelineModel(first).transform(train)
+    if label_fn is not None:
+        prepared = prepared.withColumn("label", label_fn)
+    stages = feature_stages(prep, prepared, None, binned=input_kind(name) == "binned")
+    if name == "naive_bayes":
+        stages.append(NonNegativeFeatures())
+    model = M.build(name, max_bins=prep.max_category_count()).fit(PipelineModel(stages).transform(prepared))
+    return PipelineModel([*first, *stages, model])
 
 
 def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence[str], *,
@@ -93,13 +122,14 @@ def compare_models(prep: PreparationModel, data: DataFrame, candidates: Sequence
     stages, clamping and preparation, that the candidates in CLAMPED start with. Up to ``parallelism`` candidates
     are fitted at the same time.
     """
-    inputs = {False: _assembled([prep.with_prefix(FEATURE_PREFIX)], data, scaling, label_fn)}
-    if clamped and set(candidates) & set(CLAMPED):
-        inputs[True] = _assembled([clamped[0], clamped[1].with_prefix(FEATURE_PREFIX)], data, scaling, label_fn)
+    kinds = {name: "plain" if input_kind(name) == "clamped" and not clamped else input_kind(name) for name in candidates}
+    inputs = _assembled([prep.with_prefix(FEATURE_PREFIX)], data, scaling, label_fn, sorted(set(kinds.values()) - {"clamped"}))
+    if "clamped" in kinds.values():
+        inputs |= _assembled([clamped[0], clamped[1].with_prefix(FEATURE_PREFIX)], data, scaling, label_fn, ["clamped"])
     max_bins = prep.max_category_count()
 
     def fit_and_score(pos: int, name: str):
-        stages, features = inputs[name in CLAMPED and True in inputs]
+        stages, features = inputs[kinds[name]]
         train = features.where(F.col("split") == "train")
         est = M.build(name, max_bins=max_bins)
         extra = [NonNegativeFeatures()] if name == "naive_bayes" else []

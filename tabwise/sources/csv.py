@@ -49,11 +49,28 @@ def csv_scan(spark: SparkSession, paths: str | Sequence[str], *, schema: T.Struc
     return _typed(strings, clean) if infer_schema else strings
 
 
+#: How the values of each type are written; the first type that takes all values of a column wins.
+_WRITTEN = {
+    "int": r"^\s*[+-]?[0-9]+\s*$",
+    "bigint": r"^\s*[+-]?[0-9]+\s*$",
+    "double": r"[0-9]|^\s*(NaN|[+-]?Inf)\s*$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}.*)?$",
+    "boolean": "(?i)^(true|false)$",
+}
+
+
 def _typed(strings: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each column in the first type that takes all of its values: long, double or string."""
-    def fails(name: str, kind: str) -> Column:
-        return F.count_if(F.col(f"`{name}`").isNotNull() & F.col(f"`{name}`").try_cast(kind).isNull())
+    """Each column in the first type of ``_WRITTEN`` that takes all of its values, or else as text.
+
+    Dates among timestamps are timestamps, whole numbers among others are
+    doubles, and any other mixture is text, as is a column without values.
+    """
+    def fits(name: str, kind: str) -> Column:
+        value = F.col(f"`{name}`")
+        return F.count_if(value.rlike(_WRITTEN[kind]) & value.try_cast(kind).isNotNull())
 
-    failed = strings.agg(*[fails(n, k).alias(f"{k}{i}") for i, n in enumerate(names) for k in ("bigint", "double")]).first()
-    kinds = {n: next((k for k in ("bigint", "double") if not failed[f"{k}{i}"]), "string") for i, n in enumerate(names)}
+    found = strings.agg(*[x for i, n in enumerate(names) for x in (
+        F.count(f"`{n}`").alias(f"n{i}"), *[fits(n, k).alias(f"{k}{i}") for k in _WRITTEN])]).first()
+    kinds = {n: next((k for k in _WRITTEN if 0 < found[f"n{i}"] == found[f"{k}{i}"]), "string") for i, n in enumerate(names)}
     return strings.select(*[F.col(f"`{c}`").cast(kinds[c]).alias(c) if c in kinds else F.col(f"`{c}`") for c in strings.columns])

@@ -240,3 +240,55 @@ def test_saved_dictionary_can_be_moved(spark, tmp_path):
     assert str(tmp_path / "new") in moved.get("tails")["c"]["path"]
     found = moved.transform(rows).groupBy("c").count().collect()
     assert {(r["c"], r["count"]) for r in found} == {(float(i), 2) for i in range(1000)}
+
+
+def test_only_rows_with_a_rare_value_are_shuffled(spark):
+    rows = spark.range(6000).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit("c"), F.col("id") % 5))
+                                    .otherwise(F.concat(F.lit("r"), F.col("id") % 900)).alias("c"))
+    model = features.CategoryEncoder(inputCols=["c"], headSize=5).fit(rows)
+    whole = features.CategoryEncoder(inputCols=["c"], headSize=1000).fit(rows)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = model.transform(rows)
+        plan = found._jdf.queryExecution().sparkPlan()
+        assert plan.nodeName() == "Union" or plan.children().apply(0).nodeName() == "Union"
+        union = plan if plan.nodeName() == "Union" else plan.children().apply(0)
+        joins = ["Join" in union.children().apply(i).toString() for i in range(2)]
+        assert joins == [False, True]
+        assert found.orderBy("id").collect() == whole.transform(rows).orderBy("id").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found.schema["c"].metadata["ml_attr"]["num_vals"] == 306
+
+
+def test_binned_answers_keep_their_order(spark):
+    values = [float(i % 500) ** 2 for i in range(5000)]
+    rows = spark.createDataFrame([(v, 1.0) for v in values], "x double, same double")
+    model = features.QuantileBinner(inputCols=["x", "same"], bins=10).fit(rows)
+    found = model.transform(rows.withColumn("raw", F.col("x"))).orderBy("raw").collect()
+    assert [r["x"] for r in found] == sorted(r["x"] for r in found) and {r["x"] for r in found} == set(range(10))
+    assert all(400 <= sum(r["x"] == b for r in found) <= 600 for b in range(10))
+    assert len({r["same"] for r in found}) == 1
+    new = model.transform(spark.createDataFrame([(-5.0, 0.0), (1e9, 2.0)], "x double, same double")).collect()
+    assert [r["x"] for r in new] == [0, 9]
+
+
+def test_more_categories_do_not_mean_more_splits_of_numbers(spark):
+    from pyspark.ml import PipelineModel
+
+    from tabwise.plans.preparation import fit_preparation
+    from tabwise.plans.selection import fit_classifier
+
+    rows = spark.range(3000).select("id", (F.col("id") * 7919 % 3000 / 7).alias("x"), F.concat(F.lit("c"), F.col("id") % 700).alias("c"))
+    rows = rows.withColumn("label_text", F.when(F.col("x") > 200, "high").otherwise("low")).withColumn("split", F.lit("train"))
+    prep = fit_preparation(rows, key="id", answers=["x", "c"], label="label_text")
+    model = fit_classifier([prep], rows, "decision_tree")
+    seen = PipelineModel(model.stages[:-1]).transform(rows).select("_f_x").distinct().count()
+    assert seen <= 64 and prep.max_category_count() > 700
+    assert model.transform(rows).where("label = predict").count() > 2900
+
+
+def test_preview_rows(spark):
+    from tabwise.operators.columns import preview_rows
+    rows = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (1, "a")], "k int, v string")
+    assert [tuple(r) for r in preview_rows(rows, "k", 3).collect()] == [(1, "a"), (1, "a"), (2, "b")]

@@ -13,6 +13,8 @@ import pytest
 from tabwise.jobs import uploads as jobs
 from tabwise.jobs.survey import DOUBLE_ANSWERS
 from tabwise.sources import uploads as U
+from pyspark.sql import functions as F
+
 from tabwise.sources.csv import csv_scan
 
 NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?")
@@ -134,5 +136,30 @@ def test_csv_columns_follow_each_files_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(',Height,Weight,Note\n0,1.7,70,"a,b"\n,Height,Weight,Note\n1,1.8,NA,x\n')
     (tmp_path / "b.csv").write_text('\ufeff,Weight,Height,Note\n0,90,1.9,y\n')
     rows = csv_scan(spark, str(tmp_path))
-    assert dict(rows.dtypes) == {"_c0": "bigint", "Height": "double", "Weight": "bigint", "Note": "string"}
+    assert dict(rows.dtypes) == {"_c0": "int", "Height": "double", "Weight": "int", "Note": "string"}
     assert sorted(map(tuple, rows.select("Height", "Weight", "Note").collect())) == [(1.7, 70, "a,b"), (1.8, None, "x"), (1.9, 90, "y")]
+
+
+def test_csv_types_equal_sparks_own(spark, tmp_path):
+    columns = {
+        "whole": ["1", "-2", ""], "large": ["1", "99999999999", ""], "number": ["1.5", "2", "1e3"], "nan": ["NaN", "2", ""],
+        "flag": ["true", "FALSE", ""], "day": ["2024-01-02", "2023-12-31", ""], "time": ["2024-01-02 03:04:05", "2024-01-02T03:04:05Z", ""],
+        "day_or_time": ["2024-01-02", "2024-01-02 03:04:05", ""], "text": ["a", "1", ""], "flag_or_number": ["true", "1", ""],
+        "no_such_day": ["2024-13-45", "2024-01-01", ""], "empty": ["", "", ""], "day_or_number": ["2024-01-02", "5", ""], "year": ["2024", "2025", ""]}
+    lines = [",".join(columns), *map(",".join, zip(*columns.values()))]
+    (tmp_path / "a.csv").write_text("\n".join(lines) + "\n")
+    own = spark.read.csv(str(tmp_path), header=True, inferSchema=True)
+    found = csv_scan(spark, str(tmp_path))
+    assert found.dtypes == own.dtypes and repr(found.collect()) == repr(own.collect())  # NaN differs from itself
+
+
+def test_lines_with_very_many_quotes(spark):
+    # Made-up lines: each has more quoted fields than a recursive pattern can take.
+    many = ",".join(['"a,""b"""'] * 100_000)
+    lines = [(1, "f", 1, ",Age"), (1, "f", 2, many), (1, "f", 3, '"5","6"'), (1, "f", 4, '5,"6,7')]
+    df = spark.createDataFrame(lines, "upload_id long, file_name string, line_no int, line string")
+    valid, quarantine = U.parse_uploads(df, ["Age"], ["Age"])
+    assert [(r["line_no"], r["Age"]) for r in valid.collect()] == [(3, 6.0)]
+    assert {r["line_no"]: r["reason"] for r in quarantine.collect()} == {2: "100000 fields, expected 2", 4: "Age is not a number"}
+    fields = spark.createDataFrame([(many,)], "t string").select(U.split_fields(F.col("t"))).first()[0]
+    assert set(fields) == {'a,"b"'}
