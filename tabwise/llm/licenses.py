@@ -30,6 +30,9 @@ SENTENCES = {
     "apache-use": "you may not use this file except in compliance with the License.",
     "gpl-grant-2": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "gpl-grant-3": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-grant-2.1": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "lgpl-grant-3": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "agpl-grant-3": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
 }
@@ -70,22 +73,38 @@ RULES = [
     (["isc-grant"], "ISC"),
     (["gpl-grant-2"], "GPL-2.0-or-later"),
     (["gpl-grant-3"], "GPL-3.0-or-later"),
+    (["lgpl-grant-2.1"], "LGPL-2.1-or-later"),
+    (["lgpl-grant-3"], "LGPL-3.0-or-later"),
+    (["agpl-grant-3"], "AGPL-3.0-or-later"),
     (["mpl-grant"], "MPL-2.0"),
     (["unlicense-grant"], "Unlicense"),
     *(([f"notice-{name}"], name) for name in NAMES),
 ]
+TAGGED = sorted({name for _, name in RULES})
+RULES += [([f"tag-{name}"], name) for name in TAGGED]
 
 #: What no known sentence lacks: single words, since a line may end between any two.
-LIKELY = r"(?i)(?<![\p{L}\p{N}])(under|option)(?![\p{L}\p{N}])|permission|copyright|redistribut|domain|compliance|mozilla"
+LIKELY = r"(?i)(?<![\p{L}\p{N}])(under|option)(?![\p{L}\p{N}])|permission|copyright|redistribut|domain|compliance|mozilla|identifier"
 
-#: Where a sentence ends: after its last sign, or at an empty line. The point of "v. 2.0" is no end.
-BETWEEN_SENTENCES = r"(?<=[.;:!?])(?!(?<=\b[vV]\.)\W+\d)\s+|\n\s*\n"
+#: Where a sentence ends: after its last sign, or at an empty line. The points of "v. 2.0"
+#: and "Inc." are no ends, nor is the colon of a licence tag.
+BETWEEN_SENTENCES = r"(?<=[.;:!?])(?!(?<=\b[vV]\.)\W+\d)(?<!License-Identifier:)(?<!\bInc\.)(?<!\bLtd\.)(?<!\bCorp\.)(?<!\bCo\.)\s+|\n\s*\n"
+
+#: Signs that begin or end the lines of comments in source files.
+COMMENT_SIGNS = r"(?m)^[ \t]*(?:/{2,}|/\*+|\*+/?|#+|;+|--+|%+|<!--|\"{3}|'{3})[ \t]*|[ \t]*(?:\*+/|-->)[ \t]*\r?$"
+
+#: Lines that name the holder of a copyright; they end no sentence, but stand before the first.
+COPYRIGHT_LINES = r"(?im)^[ \t]*(?:copyright[ \t]*(?:\(c\)|©|[0-9]{4})|\(c\)|©).*$|^[ \t]*all rights reserved\.?[ \t]*\r?$"
+
+#: The holder in the clause on names, which each project puts in for itself.
+HOLDER = r"^neither (?:the )?names? of .{1,300}? nor the names of (?:its|their|the) contributors\b"
 
 
 def reduced(sentence: Column) -> Column:
     """Small letters and digits with single spaces; "the" before a name doesn't count."""
     plain = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    return F.regexp_replace(plain, r"\bunder the\b", "under")
+    named = F.regexp_replace(plain, HOLDER, "neither the name of the copyright holder nor the names of its contributors")
+    return F.regexp_replace(named, r"\bunder the\b", "under")
 
 
 def _parts(identifier: str) -> dict[str, str]:
@@ -98,15 +117,22 @@ def known_sentences(spark: SparkSession) -> DataFrame:
     """The table of known sentences: identifier and reduced sentence."""
     rows = [part for i in SENTENCES for part in _parts(i).items()]
     rows += [(f"notice-{i}", f"{opening} {name}") for i, names in NAMES.items() for name in names for opening in OPENINGS]
+    rows += [(f"tag-{name}", f"SPDX-License-Identifier: {name}") for name in TAGGED]
     return spark.createDataFrame(rows, "sentence_id string, sentence string").select(
         "sentence_id", reduced(F.col("sentence")).alias("sentence")).distinct()
 
 
 def _candidates(text: Column) -> Column:
-    """The sentences of a text, and the lines of those that run over several."""
-    sentences = F.split(F.coalesce(text, F.lit("")), BETWEEN_SENTENCES)
-    return F.flatten(F.transform(sentences, lambda s: F.when(
-        F.contains(s, F.lit("\n")), F.concat(F.array(s), F.split(s, "\n"))).otherwise(F.array(s))))
+    """The sentences of a text without comment signs, and the lines of those that run over several."""
+    plain = F.regexp_replace(F.regexp_replace(F.coalesce(text, F.lit("")), COMMENT_SIGNS, ""), COPYRIGHT_LINES, "\n")
+    sentences = F.split(plain, BETWEEN_SENTENCES)
+
+    def with_lines(s: Column) -> Column:
+        lines = F.filter(F.split(s, "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+        # A single line would be listed a second time.
+        return F.when(F.contains(s, F.lit("\n")) & (F.size(lines) > 1), F.concat(F.array(s), lines)).otherwise(F.array(s))
+
+    return F.flatten(F.transform(sentences, with_lines))
 
 
 def _licences(sequence: Column) -> Column:
