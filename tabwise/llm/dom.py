@@ -51,7 +51,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 FEATURES = ["surroundings", "article", "header", "surroundings_above", "article_above", "depth", "text", "text_share",
             "link_share", "stops", "children", "siblings", "place", "sibling_share", "paragraphs", "text_per_child",
-            "paragraph", "heading", "list", "parent_links"]
+            "paragraph", "heading", "list", "parent_links", "titles", "after_title", "alike"]
 
 
 class Page(HTMLParser):
@@ -97,7 +97,7 @@ class Page(HTMLParser):
             self._end(*ENDS[tag])
         named = [_NAMES.get(tag, 0)]
         for name, value in attrs:
-            if value and name in ("class", "id", "role", "itemprop"):
+            if value and name in ("class", "id", "role", "itemprop") and tag != "body":  # a body's names tell of the page
                 named += [_NAMES.get(w.lower(), 0) for w in _WORD.findall(value)]
             elif name == "data-kept":
                 self.kept.append(value == "1")
@@ -151,9 +151,17 @@ class Page(HTMLParser):
             self.blocks[-1][2] += len(data)
 
     def features(self) -> np.ndarray:
-        """A row per block element; see FEATURES."""
+        """A row per block element; see FEATURES.
+
+        Names that an element has pass to what is in it, but not from elements
+        around the title or around nearly all text: they tell of the page
+        (``<body class="has-sidebar">``) or of a topic, not of a part.
+        """
         n = len(self.tags)
         text, links, stops, paragraphs, children = ([0] * n for _ in range(5))
+        titles = [int(tag == "h1") for tag in self.tags]
+        first_title = titles.index(1) if 1 in titles else n
+        same: list[dict[str, int]] = [{} for _ in range(n)]
         for node, pieces, linked in self.blocks:
             joined = "".join(pieces)
             if not joined.isspace():
@@ -162,15 +170,20 @@ class Page(HTMLParser):
                 stops[node] += joined.count(".") + joined.count(",") + joined.count("。")
         place, depth, above, within = [0] * n, [0] * n, [0] * n, [0] * n
         for i in range(1, n):
-            parent = self.parents[i]
+            parent, tag = self.parents[i], self.tags[i]
             place[i], children[parent] = children[parent], children[parent] + 1
             depth[i] = depth[parent] + 1
-            above[i] = above[parent] + self.names[parent][0]
-            within[i] = within[parent] + self.names[parent][1]
-            paragraphs[i] += self.tags[i] == "p"
+            paragraphs[i] += tag == "p"
+            if tag != "p":
+                same[parent][tag] = same[parent].get(tag, 0) + 1
         for i in range(n - 1, 0, -1):
-            for sums in (text, links, stops, paragraphs):
+            for sums in (text, links, stops, paragraphs, titles):
                 sums[self.parents[i]] += sums[i]
+        for i in range(1, n):
+            parent = self.parents[i]
+            page_wide = titles[parent] or text[parent] > 0.95 * text[0]
+            above[i] = above[parent] + (0 if page_wide else self.names[parent][0])
+            within[i] = within[parent] + self.names[parent][1]
         rows = []
         for i, tag in enumerate(self.tags):
             parent = max(self.parents[i], 0)
@@ -178,18 +191,15 @@ class Page(HTMLParser):
             rows.append((*self.names[i], above[i], within[i], min(depth[i], 12), size, text[i] / max(text[0], 1), links[i] / size,
                          stops[i] / size, children[i], children[parent], place[i] / max(children[parent], 1),
                          text[i] / max(text[parent], 1), paragraphs[i], text[i] / (children[i] + 1), tag == "p",
-                         tag[0] == "h" and tag[1:].isdigit(), tag in ("ul", "ol", "li", "menu"), links[parent] / max(text[parent], 1)))
+                         tag[0] == "h" and tag[1:].isdigit(), tag in ("ul", "ol", "li", "menu"), links[parent] / max(text[parent], 1),
+                         min(titles[i], 2), i > first_title, max(same[i].values(), default=0)))
         return np.array(rows, float)
 
     def decoded(self, odds: np.ndarray) -> str:
-        """The text of the likeliest choice of elements in which all that holds a kept element is kept too."""
-        likely = np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
-        kept, dropped = likely.tolist(), (likely - odds).tolist()
-        for i in range(len(odds) - 1, 0, -1):
-            kept[self.parents[i]] += max(kept[i], dropped[i])
-            dropped[self.parents[i]] += dropped[i]
-        chosen = [True] * len(odds)
-        for i in range(1, len(odds)):
-            chosen[i] = chosen[self.parents[i]] and kept[i] >= dropped[i]
+        """The text of the elements that are likelier kept than not, given that all around them are kept."""
+        chosen = (odds > 0).tolist()
+        chosen[0] = True
+        for i in range(1, len(chosen)):
+            chosen[i] = chosen[i] and chosen[self.parents[i]]
         lines = (" ".join("".join(pieces).split()) for node, pieces, _ in self.blocks if chosen[node])
         return "\n".join(line for line in lines if line)

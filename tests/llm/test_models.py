@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import textwrap
 from itertools import combinations
 
 import numpy as np
@@ -124,6 +125,7 @@ def test_licenses(spark):
 
 def test_each_license_rule_finds_its_own_text(spark):
     notices = {f"notice-{name}": f"Licensed under the {forms[0]}." for name, forms in licenses.NAMES.items()}
+    notices |= {f"tag-{name}": f"SPDX-License-Identifier: {name}" for name in licenses.TAGGED}
     texts = [("\n".join((licenses.SENTENCES | notices)[i] for i in ids), name) for ids, name in licenses.RULES]
     texts += [("""# This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
@@ -140,6 +142,38 @@ the Free Software Foundation, either version 3 of the License, or
     assert found == {i: [name] for i, (_, name) in enumerate(texts)}
 
 
+def test_licenses_in_source_headers(spark):
+    """Each full text as headers of source files have it: in comments, below a copyright line, wrapped or not."""
+    s = licenses.SENTENCES
+    university = s["bsd-names"].replace("the copyright holder", "the University of Somewhere, Inc.")
+    full = {
+        "MIT": [s["mit-grant"], s["mit-notice"]],
+        "ISC": [s["isc-grant"]],
+        "BSD-2-Clause": [s["bsd-grant"], "1. " + s["bsd-source"], "2. " + s["bsd-binary"]],
+        "BSD-3-Clause": [s["bsd-grant"], "* " + s["bsd-source"], "* " + s["bsd-binary"], "* " + university],
+        "Apache-2.0": [s["apache-grant"] + " " + s["apache-use"]],
+        "LGPL-2.1-or-later": ["This library is free software; " + s["lgpl-grant-2.1"]],
+        "AGPL-3.0-or-later": ["This program is free software: " + s["agpl-grant-3"]],
+    }
+    texts = []
+    for name, sentences in full.items():
+        for width in (60, 10_000):
+            for gap in ([], [""]):  # without and with an empty line after the copyright and between sentences
+                lines = ["Copyright (c) 2024 A. Nobody", *gap]
+                for sentence in sentences:
+                    lines += [*textwrap.wrap(sentence, width), *gap]
+                for form in ("{}", "// {}", "# {}", " * {}", ";; {}", "-- {}"):
+                    code = "\n".join(form.format(x).rstrip() for x in lines)
+                    texts.append((f"/*\n{code}\n */\nint x;" if form == " * {}" else code + "\n\nx = 1", name))
+    texts += [(f"{sign} SPDX-License-Identifier: {name}\nimport x", name) for sign in ("#", "//", "/*") for name in ("MIT", "GPL-2.0-or-later", "BSD-3-Clause")]
+    texts += [("copyright notice, this list", None), ("SPDX-License-Identifier: Unheard-Of", None)]
+    rows = spark.createDataFrame([(i, t, "z") for i, (t, _) in enumerate(texts)], DOCS)
+    found = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(rows).collect()}
+    wrong = [(texts[i][0][:200], name, found[i]) for i, (_, name) in enumerate(texts) if found[i] != ([name] if name else [])]
+    assert not wrong, (len(wrong), wrong[:3])
+    assert licenses.find_licenses(rows.limit(0)).count() == 0
+
+
 def test_archive_round_trip(spark):
     pages = [(i, f"http://www.b{i % 5}.org/{i}?q=é", ["<p>same</p>", None, f"<p>{i}</p>\r\n\r\n"][i % 3]) for i in range(60)]
     pages += [(None, None, "<p>same</p>"), (0, "http://[bad", "<p>same</p>")]
@@ -197,3 +231,32 @@ def test_page_texts(spark):
     found = {r[0]: r[1] for r in rows.select("page_id", main_text.main_text(F.col("html"), trees)).collect()}
     assert found[1].split("\n") == ["A & B", "Lead " + words.strip(), words.strip(), words.strip()]
     assert found[2] == found[3] == found[5] == ""
+
+
+@pytest.mark.parametrize("seed", [5, 8])
+def test_page_names_do_not_hide_the_article(seed):
+    """Made-up pages whose names mislead or tell nothing; all hold the same article."""
+    words = "some longer words that make up a paragraph of an article, as they do in most of the pages. " * 2
+    article = "<h1>The title of it</h1>" + f"<p>{words}</p>" * 5
+    comments = "".join('<div class="x7q"><b>Ann</b><p>I like this one, thank you.</p></div>' for _ in range(6))
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
+    pages = [
+        f"<body><article>{article}</article></body>",
+        f'<body class="has-sidebar"><article>{article}</article></body>',
+        f'<body class="comments-open">{menu}<article>{article}</article><footer>About us</footer></body>',
+        f'<body><article class="post tag-search">{article}</article></body>',
+        f'<body id="login-theme"><div class="promo-free"><main>{article}</main></div></body>',
+        f'<body class="ad-free"><div class="with-sidebar menu-left"><div class="content">{menu}<article>{article}</article></div></div></body>',
+        f'<body><div class="css-1a2b"><div class="css-9zk">{article}</div><div class="css-77x">{comments}</div></div></body>',
+    ]
+    practice = main_text.Practice([words, "a few other words, for menus. " * 9], seed)
+    trees = main_text.fitted([dom.Page(practice.page()) for _ in range(main_text.PRACTICE_PAGES)])
+    expected = "\n".join(["The title of it", *[words.strip()] * 5])
+    for html in pages:
+        page = dom.Page(html)
+        assert page.decoded(trees.log_odds(page.features())) == expected, html[:80]
+
+
+def test_no_pages(spark):
+    none = spark.createDataFrame([(1, "<p>x</p>")], "page_id int, html string").limit(0)
+    assert none.select(main_text.main_text(F.col("html"), main_text.train(none))).count() == 0
