@@ -37,6 +37,8 @@ def test_tokens_equal_the_library(spark):
         assert r["token_ids"] == ids
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False) == (texts[r["doc_id"]] or "")
     assert tokens.round_trip(rows.limit(0), path).count() == 0
+    encoded = tokens.tokenized(rows.where("doc_id < 20"), path)  # the rows have a column of that name already
+    assert encoded.columns == ["doc_id", "token_ids", "intact"] and encoded.where("intact").count() == 20
 
 
 def test_lexicon_finds_its_words_alone():
