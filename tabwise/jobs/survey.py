@@ -11,7 +11,7 @@ from tabwise.functions import col
 from tabwise.session import work_dir
 from tabwise.sources.tables import read_table, table_path
 
-TRAIN, NEW, UPLOADS, SITES = "survey_train", "survey_new", "survey_uploads", "survey_sites"
+TRAIN, NEW, UPLOADS, SITES, DELIVERIES = "survey_train", "survey_new", "survey_uploads", "survey_sites", "survey_deliveries"
 KEY = "_c0"
 LABEL = "NObeyesdad"
 SPLIT_SEED = 707

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("survey_train", "survey_new", "survey_uploads", "survey_sites")
+TABLES = ("survey_train", "survey_new", "survey_uploads", "survey_sites", "survey_deliveries")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabwise.jobs import checks, cleaning, columns, features, metrics, profiling
+from tabwise.jobs import checks, cleaning, columns, deliveries, features, habits, metrics, profiling
 from tests.compare import assert_same, duck
 
 JOBS = {
@@ -17,6 +17,7 @@ JOBS = {
     "select_columns": (columns.select_columns, columns.SELECT_COLUMNS_SQL),
     "cast_to_double": (columns.cast_to_double, columns.CAST_TO_DOUBLE_SQL),
     "flag_missing": (columns.flag_missing, columns.FLAG_MISSING_SQL),
+    "preview_rows": (columns.preview_rows, columns.PREVIEW_ROWS_SQL),
     "table_shape": (profiling.table_shape, profiling.TABLE_SHAPE_SQL),
     "schema_profile": (profiling.schema_profile, profiling.SCHEMA_PROFILE_SQL),
     "distinct_counts": (profiling.distinct_counts, profiling.DISTINCT_COUNTS_SQL),
@@ -69,6 +70,8 @@ JOBS = {
     "new_batch_schema_check": (checks.new_batch_schema_check, checks.NEW_BATCH_SCHEMA_CHECK_SQL),
     "class_share_by_site": (checks.class_share_by_site, checks.CLASS_SHARE_BY_SITE_SQL),
     "profile_drift_train_new": (checks.profile_drift_train_new, checks.PROFILE_DRIFT_TRAIN_NEW_SQL),
+    "reconcile_deliveries": (deliveries.reconcile_deliveries, deliveries.RECONCILE_DELIVERIES_SQL),
+    "habit_risk_report": (habits.habit_risk_report, habits.HABIT_RISK_REPORT_SQL),
     "label_bmi_agreement": (checks.label_bmi_agreement, checks.LABEL_BMI_AGREEMENT_SQL),
 }
 
