@@ -12,8 +12,10 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import re
 from collections.abc import Iterable, Iterator
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote, urlsplit
 from uuid import uuid4
 
 import pandas as pd
@@ -28,6 +30,10 @@ from tabwise.sources.tables import read_table
 CAPTURE = "urlkey string, time string, record string, type string, file string, offset long, length long"
 COLUMNS = [c.split()[0] for c in CAPTURE.split(", ")]
 ORDER = ["urlkey", "time", "record"]
+#: Captures that one task merges, about 200 MB of them, however many there are in all.
+MERGED_CAPTURES = 500_000
+#: Payloads that a reading task hands on together, unless a single one is larger.
+READ_BYTES = 16 << 20
 
 
 class LoserTree:
@@ -86,13 +92,17 @@ def _opened(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(folder)
 
 
+#: Characters that can't stand in a record's header. In a URL they are written as %0A and the like.
+CONTROL = re.compile(r"[\x00-\x1F\x7F]")
+
+
 def _record(page: tuple, time: str) -> bytes:
     """One WARC record. A revisit has the header of the page's response, but not its bytes."""
     name, url, html, digest, first = page
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n".encode()
     block = http if first else http + html
     head = ["WARC/1.1", f"WARC-Type: {'revisit' if first else 'response'}", f"WARC-Record-ID: <{name}>",
-            f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}", f"WARC-Date: {time}", f"WARC-Payload-Digest: sha1:{digest}"]
+            f"WARC-Target-URI: {CONTROL.sub(lambda c: quote(c[0]), url)}", f"WARC-Date: {time}", f"WARC-Payload-Digest: sha1:{digest}"]
     if first:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", f"WARC-Refers-To: <{first}>"]
     head += ["Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
@@ -150,7 +160,7 @@ def merged_runs(runs: DataFrame) -> DataFrame:
         parts = [list(part.itertuples(index=False, name=None)) for _, part in whole.groupby("file", sort=True)]
         yield pd.DataFrame(LoserTree(parts), columns=COLUMNS)
 
-    ranges = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-runs.count() // MERGED_CAPTURES))
     return runs.repartitionByRange(ranges, *ORDER).sortWithinPartitions("file", *ORDER).mapInPandas(merged, CAPTURE)
 
 
@@ -158,21 +168,28 @@ def read_archive(captures: DataFrame) -> DataFrame:
     """Reads the records of ``captures`` from their files.
 
     Returns ``record``, ``type``, ``refers_to`` (a record), ``url``, ``payload_bytes``,
-    ``payload_digest`` and the ``payload``, which is NULL for a revisit.
+    ``payload_digest`` and the ``payload``, which is NULL for a revisit. Each file
+    is read from front to back by one task, with only some payloads in memory.
     """
+    columns = ["record", "type", "refers_to", "url", "payload_bytes", "payload_digest", "payload"]
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, _ = _opened(folder)
         for batch in batches:
             for file, wanted in batch.groupby("file"):
-                with files.open_input_file(file) as source:
-                    rows = []
-                    for offset, length in sorted(zip(wanted["offset"], wanted["length"])):
+                with io.BufferedReader(files.open_input_file(file), 1 << 20) as source:
+                    rows, held = [], 0
+                    for offset, length in zip(wanted["offset"], wanted["length"]):
                         source.seek(offset)
                         rows.append(_parsed(gzip.decompress(source.read(length))))
-                    yield pd.DataFrame(rows, columns=["record", "type", "refers_to", "url", "payload_bytes", "payload_digest", "payload"])
+                        held += len(rows[-1][-1] or b"")
+                        if held >= READ_BYTES:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows, held = [], 0
+                    yield pd.DataFrame(rows, columns=columns)
 
     folder = new_run_dir(captures.sparkSession, "warc")
-    return captures.select("file", "offset", "length").mapInPandas(
+    return captures.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset").mapInPandas(
         read, "record string, type string, refers_to string, url string, payload_bytes long, payload_digest string, payload binary")
 
 
@@ -186,7 +203,7 @@ def _parsed(record: bytes) -> tuple:
     if not revisit and (len(payload) != size or base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest):
         raise ValueError(f"{fields['WARC-Record-ID']} is damaged")
     return (fields["WARC-Record-ID"][1:-1], fields["WARC-Type"], fields.get("WARC-Refers-To", "<>")[1:-1] or None,
-            unquote(fields["WARC-Target-URI"]), size, digest, None if revisit else payload)
+            fields["WARC-Target-URI"], size, digest, None if revisit else payload)
 
 
 def page_archive(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -178,7 +178,7 @@ def test_licenses_in_source_headers(spark):
 
 def test_archive_round_trip(spark):
     pages = [(i, f"http://www.b{i % 5}.org/{i}?q=é", ["<p>same</p>", None, f"<p>{i}</p>\r\n\r\n"][i % 3]) for i in range(60)]
-    pages += [(None, None, "<p>same</p>"), (0, "http://[bad", "<p>same</p>")]
+    pages += [(None, None, "<p>same</p>"), (0, "http://[bad", "<p>same</p>"), (61, "http://x.org/a%20b?q=1%2B1&r= s ", "x")]
     rows = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)
     captures = warc.write_archive(rows)
     order = [tuple(r) for r in captures.select(*warc.ORDER).collect()]
@@ -188,6 +188,7 @@ def test_archive_round_trip(spark):
     digests = {base64.b32encode(hashlib.sha1((h or "").encode()).digest()).decode(): len((h or "").encode()) for _, _, h in pages}
     assert {r["payload_digest"]: r["payload_bytes"] for r in firsts.values()} == digests and len(firsts) == len(digests)
     assert all(firsts[r["refers_to"]]["payload_digest"] == r["payload_digest"] for r in found if r["type"] == "revisit")
+    assert sorted(r["url"] for r in found) == sorted(u or "" for _, u, _ in pages)
     assert warc.write_archive(rows.limit(0)).count() == 0
 
 
