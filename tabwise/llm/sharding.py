@@ -25,32 +25,32 @@ def assign_shards(rows: DataFrame, size_col: str, shards: int) -> DataFrame:
     Shard and slot follow the stored order. A shard's bytes differ from an
     equal share by less than the size of one row at either end. Sizes must be
     positive. Repeated rows each get a slot of their own; an empty table gives
-    an empty result. ``rows`` must not have columns named ``_at``, ``shard`` or
-    ``slot``.
+    an empty result. Columns named ``shard`` or ``slot`` are replaced.
     """
     spark = rows.sparkSession
-    placed = written(rows.withColumn("_at", F.monotonically_increasing_id()), "shards")
-    part = F.shiftright("_at", POSITION_BITS)
-    totals = placed.groupBy(part.alias("part")).agg(F.sum(size_col).alias("bytes")).sort("part").collect()
+    placed = written(rows.select(F.struct("*").alias("row"), F.col(size_col).alias("size"),
+                                 F.monotonically_increasing_id().alias("at")), "shards")
+    part = F.shiftright("at", POSITION_BITS)
+    totals = placed.groupBy(part.alias("part")).agg(F.sum("size").alias("bytes")).sort("part").collect()
     begins, before = [], 0
     for part_no, size in totals:
         begins.append((part_no, before))
         before += size
     whole = max(before, 1)
     starts = spark.createDataFrame(begins, "part long, begin long")
-    in_part = Window.partitionBy("part").orderBy("_at")
-    middle = F.col("begin") + F.sum(size_col).over(in_part) - F.col(size_col) / 2
+    in_part = Window.partitionBy("part").orderBy("at")
+    middle = F.col("begin") + F.sum("size").over(in_part) - F.col("size") / 2
     cut = (placed.withColumn("part", part).join(F.broadcast(starts), "part")
                  .withColumn("shard", F.least(F.lit(shards - 1), F.floor(middle * shards / whole)).cast("int")))
     # A shard's first slot in each partition: its rows in the partitions before.
     pieces = Window.partitionBy("shard").orderBy("part")
     offsets = (cut.groupBy("part", "shard").agg(F.count("*").alias("n"))
                   .select("part", "shard", (F.sum("n").over(pieces) - F.col("n")).alias("offset")))
-    in_piece = Window.partitionBy("part", "shard").orderBy("_at")
+    in_piece = Window.partitionBy("part", "shard").orderBy("at")
     return (cut.withColumn("slot", F.row_number().over(in_piece) - 1)
                .join(F.broadcast(offsets), ["part", "shard"])
                .withColumn("slot", F.col("slot") + F.col("offset"))
-               .select(*[F.col(c) for c in rows.columns], "shard", "slot"))
+               .select(*[F.col("row")[c].alias(c) for c in rows.columns if c.lower() not in ("shard", "slot")], "shard", "slot"))
 
 
 def write_shards(rows: DataFrame, text_col: str, shards: int, path: str | None = None) -> str:

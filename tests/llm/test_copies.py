@@ -161,6 +161,12 @@ def test_shards(spark):
         slots[r["shard"]].append(r["slot"])
     assert len(sizes) == 16 and max(sizes.values()) - min(sizes.values()) <= 2 * 97
     assert all(s == list(range(len(s))) for s in slots.values())
+    names = ["part", "begin", "at", "row", "offset", "bytes", "_at"]  # the operator's own columns are no others' concern
+    clashing = rows.select("*", *[F.lit(f"own {c}").alias(c) for c in names], F.lit("old").alias("Shard"))
+    again = sharding.assign_shards(clashing, "size", 16)
+    assert again.columns == ["id", "size", *names, "shard", "slot"]
+    assert [tuple(r) for r in again.select("id", "shard", "slot").orderBy("id").collect()] == [(r["id"], r["shard"], r["slot"]) for r in found]
+    assert again.select(*names).distinct().collect() == [tuple(f"own {c}" for c in names)]
 
 
 def test_empty_tables(spark):
