@@ -69,7 +69,7 @@ def _phrase(begin: Column, length: int) -> Column:
 
 
 def benchmark_windows(items: DataFrame, window: int, gram: int) -> DataFrame:
-    """The distinct windows of all items: length, minimum, phrase and the items that have it.
+    """The distinct windows of all items: length, minimum, phrase, the items that have it and ``list``, a digest of these.
 
     ``items`` has ``item`` and ``words``. An item shorter than ``window`` is one
     window of its own length.
@@ -83,8 +83,9 @@ def benchmark_windows(items: DataFrame, window: int, gram: int) -> DataFrame:
                 .select(F.lit(length).alias("length"), "minimum", _phrase(F.col("begin"), length).alias("phrase"), "item"))
         found = each if found is None else found.unionAll(each)
     if found is None:
-        return items.sparkSession.createDataFrame([], "length int, minimum long, phrase string, items array<string>")
-    return found.groupBy("length", "minimum", "phrase").agg(F.collect_set("item").alias("items"))
+        return items.sparkSession.createDataFrame([], "length int, minimum long, phrase string, items array<string>, list string")
+    return (found.groupBy("length", "minimum", "phrase").agg(F.array_sort(F.collect_set("item")).alias("items"))
+                 .withColumn("list", F.md5(F.to_json("items"))))
 
 
 def _gram(length: int, window: int, gram: int) -> int:
@@ -93,14 +94,14 @@ def _gram(length: int, window: int, gram: int) -> int:
 
 
 def _hits(documents: DataFrame, windows: DataFrame, length: int, gram: int) -> DataFrame:
-    """Where the windows of one length occur: key, begin, length and items."""
+    """Where the windows of one length occur: key, first and last word, and the digest of the items' list."""
     known = F.broadcast(windows.select("minimum").distinct())
     return (_fingerprints(documents, length, gram)
             .join(known, "minimum", "left_semi")
             .withColumn("begin", F.explode(F.sequence("begin", "end")))
             .select("key", "begin", _phrase(F.col("begin"), length).alias("phrase"))
-            .join(F.broadcast(windows.select("phrase", "items")), "phrase")
-            .select("key", F.struct("begin", (F.col("begin") + length - 1).alias("end")).alias("hit"), "items"))
+            .join(F.broadcast(windows.select("phrase", "list")), "phrase")
+            .select("key", F.struct("begin", (F.col("begin") + length - 1).alias("end")).alias("hit"), "list"))
 
 
 def contaminated_rows(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -120,15 +121,18 @@ def contaminated_rows(documents: DataFrame, benchmark: DataFrame, id_col: str =
     for length, count in sorted((r["length"], r["count"]) for r in known.groupBy("length").count().collect()):
         blocks = -(-count // block_windows)
         for block in range(blocks):
-            part = known.where((F.col("length") == length) & (F.pmod("minimum", F.lit(blocks)) == block))
+            part = known.where((F.col("length") == length) & (F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block))
             each = _hits(rows, part, length, _gram(length, window, gram))
             found = each if found is None else found.unionAll(each)
     if found is None:
         return rows.select("key", F.array().cast("array<int>").alias("hits"), F.array().cast("array<string>").alias("items")).limit(0)
-    return (found.groupBy("key").agg(F.collect_set("hit").alias("hits"), F.collect_set("items").alias("items"))
+    # Lists of items join last and once each, as a phrase of many items would make every block of windows large.
+    lists = known.select("list", "items").dropDuplicates(["list"])
+    return (found.groupBy("key", "list").agg(F.collect_set("hit").alias("hits")).join(lists, "list")
+                 .groupBy("key").agg(F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"))
                  .select("key", F.array_sort(F.array_distinct(F.flatten(F.transform(
                      "hits", lambda h: F.sequence(h["begin"], h["end"]))))).alias("hits"),
-                     F.array_sort(F.array_distinct(F.flatten("items"))).alias("items")))
+                     F.array_sort(F.array_distinct("items")).alias("items")))
 
 
 def spans(positions: Column) -> Column:
