@@ -189,7 +189,9 @@ def read_archive(captures: DataFrame) -> DataFrame:
                     yield pd.DataFrame(rows, columns=columns)
 
     folder = new_run_dir(captures.sparkSession, "warc")
-    return captures.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset").mapInPandas(
+    # With their number given, the partitions aren't merged for being small: the files behind them are large.
+    tasks = max(captures.select("file").distinct().count(), 1)
+    return captures.select("file", "offset", "length").repartition(tasks, "file").sortWithinPartitions("file", "offset").mapInPandas(
         read, "record string, type string, refers_to string, url string, payload_bytes long, payload_digest string, payload binary")
 
 
