@@ -44,6 +44,25 @@ def test_exact_quantiles_match_sorting_whatever_the_bracket_limit(spark, limit):
         assert g == s[max(math.ceil(p * n) - 1, 0)]
 
 
+def test_places_among_many_bounds_match_bisection(spark):
+    from tabwise.operators.quantiles import _place
+
+    bounds = sorted((float(x), above) for x in range(0, 300, 3) for above in (False, True))
+    values = [-math.inf, -0.0, 0.0, 0.5, 3.0, 149.9, 150.0, 297.0, 298.0, math.inf]
+    got = frame(spark, values).select("x", _place(F.col("x"), bounds).alias("place")).collect()
+    assert all(r["place"] == sum(r["x"] > x if above else r["x"] >= x for x, above in bounds) for r in got)
+
+
+def test_many_quantiles_of_several_columns_are_exact(spark):
+    data = [(float(i * 7919 % 5000) / 3, float(i % 11)) for i in range(5000)]
+    df = spark.createDataFrame(data, "x double, y double").repartition(5)
+    probs = [i / 64 for i in range(1, 64)] + [0.5001, 0.5003]
+    got = exact_quantiles(df, {"x": F.col("x"), "y": F.col("y")}, probs, method="lower", exact_limit=100, accuracy=1000)
+    for i, c in enumerate("xy"):
+        s = sorted(r[i] for r in data)
+        assert got[c] == [s[max(math.ceil(p * len(s)) - 1, 0)] for p in probs]
+
+
 def test_fences_and_strict_outliers(spark):
     df = frame(spark, [1.0, 2.0, 3.0, 4.0, 100.0])
     f = outliers.outlier_fences(df, ["x"], 3).first()
