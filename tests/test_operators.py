@@ -307,6 +307,35 @@ def test_more_categories_do_not_mean_more_splits_of_numbers(spark):
     assert model.transform(rows).where("label = predict").count() > 2900
 
 
+def test_one_answer_with_many_categories_leaves_the_others_ordered(spark):
+    from tabwise.plans.preparation import fit_preparation
+
+    rows = spark.range(3000).select("id", *[F.concat(F.lit("c"), F.col("id") % n).alias(f"c{n}") for n in (3, 8, 700)],
+                                    (F.col("id") % 3).cast("string").alias("label_text"))
+    prep = fit_preparation(rows, key="id", answers=["c3", "c8", "c700"], label="label_text")
+    declared = {f.name: f.metadata["ml_attr"]["num_vals"] for f in prep.transform(rows).schema if "ml_attr" in f.metadata}
+    # Trees over several classes try every grouping if that takes no more bins than there are.
+    assert 2 * (2 ** (declared["c8"] - 1) - 1) > prep.max_category_count() >= declared["c8"]
+    assert (declared["c3"], declared["c700"]) == (4, 701)
+
+
+def test_fitting_prepares_the_raw_rows_once(spark):
+    from tabwise.plans.preparation import fit_preparation
+    from tabwise.plans.selection import fit_classifier
+
+    rows = spark.range(1000).select("id", F.col("id").cast("double").alias("x"), F.when(F.col("id") > 400, "b").otherwise("a").alias("label_text"))
+    prep = fit_preparation(rows, key="id", answers=["x"], label="label_text")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        read.add(1)
+        return x
+
+    fit_classifier([prep], rows.withColumn("x", counted("x")), "decision_tree")
+    assert read.value == 1000
+
+
 def test_preview_rows(spark):
     from tabwise.operators.columns import preview_rows
     rows = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b"), (1, "a")], "k int, v string")
