@@ -89,3 +89,16 @@ def test_naive_bayes_matches_closed_form(spark, mid_dir):
     xt = np.vstack(test["x"].to_numpy())
     expected = np.argmax(log_prior + xt @ log_theta.T, axis=1)
     assert (expected == test["predict"].to_numpy().astype(int)).mean() > 0.999
+
+
+def test_a_training_file_in_one_row_group_is_dealt_to_all_tasks(spark, mid_dir, tmp_path, monkeypatch):
+    from tabwise.jobs import features
+
+    spark.read.parquet(f"{mid_dir}/survey_train.parquet").coalesce(1).write.parquet(f"{tmp_path}/survey_train.parquet")
+    monkeypatch.setattr(features, "PART_ROWS", 500, raising=False)
+    rows = split_training_file(spark, str(tmp_path))
+    given = spark.read.parquet(f"{tmp_path}/survey_train.parquet")
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= sum(sizes) / 3
+    assert rows.drop("split").columns == given.columns
+    assert rows.drop("split").exceptAll(given).isEmpty() and rows.count() == given.count()
