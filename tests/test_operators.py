@@ -53,6 +53,18 @@ def test_places_among_many_bounds_match_bisection(spark):
     assert all(r["place"] == sum(r["x"] > x if above else r["x"] >= x for x, above in bounds) for r in got)
 
 
+def test_many_bounds_are_looked_up_with_special_values(spark):
+    from tabwise.operators.quantiles import _placed
+
+    bounds = sorted((x, above) for x in (-math.inf, -5e-324, 0.0, 5e-324, 0.5, 1.0, 2.0, 3.0, 4.0, math.inf) for above in (False, True))
+    values = [None, -math.inf, -5e-324, -0.0, 0.0, 5e-324, 0.7, 1.0, 3.5, 4.0, 9.0, math.inf, math.nan]
+    placed = _placed(frame(spark, values), {"x": F.col("x")}, {"x": bounds})
+    got = placed.collect()
+    assert len(got) == len(values) - 1
+    for r in got:
+        assert r["place"] == (len(bounds) if math.isnan(r["v"]) else sum(r["v"] > x if above else r["v"] >= x for x, above in bounds))
+
+
 def test_many_quantiles_of_several_columns_are_exact(spark):
     data = [(float(i * 7919 % 5000) / 3, float(i % 11)) for i in range(5000)]
     df = spark.createDataFrame(data, "x double, y double").repartition(5)
