@@ -102,3 +102,17 @@ def test_a_training_file_in_one_row_group_is_dealt_to_all_tasks(spark, mid_dir,
     assert max(sizes) <= sum(sizes) / 3
     assert rows.drop("split").columns == given.columns
     assert rows.drop("split").exceptAll(given).isEmpty() and rows.count() == given.count()
+
+
+def test_clamping_leaves_the_dictionaries_as_they_are(spark, mid_dir, monkeypatch):
+    from tabwise.jobs import features
+    from tabwise.jobs.features import fit_clamped, fitted_preparation
+
+    data, prep = split_training_file(spark, mid_dir), fitted_preparation(spark, mid_dir)
+    fences, fresh = fit_clamped(data)
+    monkeypatch.setattr(features, "fit_preparation", None)  # nothing is counted again
+    again, kept = fit_clamped(data, prep)
+    assert again.get("fences") == fences.get("fences")
+    for name in ("modes", "dictionaries", "labels", "answers"):
+        assert kept.get(name) == fresh.get(name)
+    assert kept.get("means") == pytest.approx(fresh.get("means")) != prep.get("means")

@@ -65,6 +65,14 @@ def test_many_bounds_are_looked_up_with_special_values(spark):
         assert r["place"] == (len(bounds) if math.isnan(r["v"]) else sum(r["v"] > x if above else r["v"] >= x for x, above in bounds))
 
 
+def test_values_are_placed_in_compiled_code(spark):
+    from tabwise.operators.quantiles import _placed
+
+    placed = _placed(frame(spark, [1.0, None, 3.0]), {"x": F.col("x")}, {"x": [(2.0, False)]})
+    assert "lambda" not in placed._jdf.queryExecution().executedPlan().toString()  # Spark only interprets these
+    assert sorted(tuple(r) for r in placed.collect()) == [(0, 0, 1.0), (0, 1, 3.0)]
+
+
 def test_many_quantiles_of_several_columns_are_exact(spark):
     data = [(float(i * 7919 % 5000) / 3, float(i % 11)) for i in range(5000)]
     df = spark.createDataFrame(data, "x double, y double").repartition(5)
