@@ -28,7 +28,8 @@ def csv_scan(spark: SparkSession, paths: str | Sequence[str], *, schema: T.Struc
         return spark.read.options(**options)
 
     named = reader(True).csv(paths)
-    folders = [c for c in named.columns if c not in reader(True).option("recursiveFileLookup", "true").csv(paths).columns]
+    in_files = reader(True).option("recursiveFileLookup", "true").csv(paths).columns  # each read lists all files
+    folders = [c for c in named.columns if c not in in_files]
     names = [c for c in named.columns if c not in folders]
     width = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(len(names))])
     rows = reader(False).schema(width).csv(paths).select(

@@ -163,3 +163,19 @@ def test_lines_with_very_many_quotes(spark):
     assert {r["line_no"]: r["reason"] for r in quarantine.collect()} == {2: "100000 fields, expected 2", 4: "Age is not a number"}
     fields = spark.createDataFrame([(many,)], "t string").select(U.split_fields(F.col("t"))).first()[0]
     assert set(fields) == {'a,"b"'}
+
+
+def test_files_are_listed_as_often_for_many_columns_as_for_few(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    calls, read = [], DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, *args, **kw: calls.append(args) or read(self, *args, **kw))
+    counts = []
+    for width in (2, 12):
+        folder = tmp_path / str(width) / "part=7"
+        folder.mkdir(parents=True)
+        (folder / "a.csv").write_text("\n".join(",".join(f"{sign}{i}" for i in range(width)) for sign in ("c", "1")) + "\n")
+        calls.clear()
+        assert csv_scan(spark, str(folder.parent)).count() == 1
+        counts.append(len(calls))
+    assert counts[0] == counts[1]
