@@ -1,10 +1,11 @@
 """How the tokens of two tokenizers correspond.
 
-Both tokenizers encode each text as a whole. Where tokens marked with a space
-begin at the same byte in both, the text is cut into windows: on either side
-stands a tuple of token ids that cover the same bytes. Few windows make up
-most of a corpus, so each is aligned once and remembered under its two tuples.
-How many documents hold each pair of linked ids is counted over the corpus.
+No token of either tokenizer goes on past a space that follows another
+character, so both begin a token there whatever stands around it. These places
+anchor the alignment: they cut a text into windows, most of them words. Few
+windows make up most of a corpus, so each is encoded and aligned once and
+remembered. How many documents hold each pair of linked ids is counted over the
+corpus.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from __future__ import annotations
 import base64
 import gc
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +33,10 @@ from tabwise.sources.tables import read_table
 #: How the byte-level vocabulary cuts a text before merging.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Where windows begin: at a space after anything but white space. A last space alone stays
+#: with the word before it, as the sentence-piece model puts no space before an empty text.
+ANCHOR = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
+
 #: Windows that a process remembers from one batch of texts to the next, and texts in a batch.
 REMEMBERED, ROWS_AT_ONCE = 100_000, 100
 
@@ -40,37 +47,37 @@ LINKS = "array<struct<a: int, b: int, times: int>>"
 
 
 class Tokens:
-    """What is known of each token of a vocabulary: its bytes, their number, whether a space begins them, its id as text."""
+    """What is known of each token of a vocabulary: its bytes, their number, its id as text."""
 
     def __init__(self, bytes_of: list[bytes], last_sign: str):
         self.bytes_of = bytes_of
         self.sizes = np.array([len(t) for t in bytes_of])
-        self.spaced = np.array([t.startswith(b" ") for t in bytes_of])
         # By whether the token is the last of its side of a group.
         self.written = np.array([[f"{i}{sign}" for i in range(len(bytes_of))] for sign in (",", last_sign)], object)
 
-    def marked(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens that begin with a space, and the byte at which each begins."""
-        sizes, at = self.sizes[ids], np.flatnonzero(self.spaced[ids])
-        return at, (np.cumsum(sizes) - sizes)[at]
-
 
 class Window(NamedTuple):
-    """The groups of a window, their number, and its links as 64-bit codes."""
+    """The numbers of tokens and groups of a window, its groups, and its links as 64-bit codes."""
 
-    groups: str
+    n_a: int
+    n_b: int
     n_groups: int
+    groups: str
     links: bytes
 
 
-def aligned(windows: list[tuple[bytes, bytes]], a_tokens: Tokens, b_tokens: Tokens) -> list[Window]:
-    """Aligns many windows, each a pair of id tuples that cover the same bytes.
+#: A window that a tokenizer does not give back exactly.
+LOST = Window(0, 0, 0, "", b"")
+
+
+def aligned(windows: list[tuple[list[int], list[int]]], a_tokens: Tokens, b_tokens: Tokens) -> list[Window]:
+    """Aligns many windows, each a pair of id lists that cover the same bytes.
 
     A group ends where a token of both ends; groups are written
     ``a1,a2|b1;a3|b2,b3``. A link is a pair of tokens that share a byte. The
     windows are laid end to end, so that one search serves them all.
     """
-    a, b = (np.frombuffer(b"".join(side), np.int32) for side in zip(*windows))
+    a, b = (np.array([*chain.from_iterable(side)], np.int32) for side in zip(*windows))
     a_ends, b_ends = np.cumsum(a_tokens.sizes[a]), np.cumsum(b_tokens.sizes[b])
     until = np.searchsorted(b_ends, a_ends)  # the token of b that covers each last byte
     since = np.searchsorted(b_ends, a_ends - a_tokens.sizes[a], "right")
@@ -84,13 +91,12 @@ def aligned(windows: list[tuple[bytes, bytes]], a_tokens: Tokens, b_tokens: Toke
     starts = np.cumsum(partners) - partners
     partner = np.arange(partners.sum()) - np.repeat(starts - since, partners)
     codes = (np.repeat(a.astype(np.int64), partners) << 32 | b[partner]).tobytes()
-    a_cuts = np.cumsum([0, *(len(x) // a.itemsize for x, _ in windows)])
-    b_cuts = np.cumsum([0, *(len(y) // b.itemsize for _, y in windows)])
+    a_cuts, b_cuts = (np.cumsum([0, *map(len, side)]) for side in zip(*windows))
     text_cuts = (a_cuts + b_cuts).tolist()
     link_cuts = (np.append(starts, len(partner))[a_cuts] * 8).tolist()
     group_counts = np.diff(np.append(a_group, a_last.sum())[a_cuts]).tolist()
-    return [Window("".join(texts[i:j])[:-1], n, codes[k:m])
-            for i, j, n, k, m in zip(text_cuts, text_cuts[1:], group_counts, link_cuts, link_cuts[1:])]
+    return [Window(len(x), len(y), n, "".join(texts[i:j])[:-1], codes[k:m])
+            for (x, y), i, j, n, k, m in zip(windows, text_cuts, text_cuts[1:], group_counts, link_cuts, link_cuts[1:])]
 
 
 class Alignment(NamedTuple):
@@ -115,24 +121,28 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
         self.a_tokens = Tokens(sorted(ranks, key=ranks.__getitem__), "|")
         self.b_tokens = Tokens([self._piece_bytes(i) for i in range(self.b.vocab_size())], ";")
-        self.known: dict[tuple[bytes, bytes], Window] = {}
+        # A model with pieces of several words may encode a word differently beside others.
+        self.anchored = not any(re.search("[^▁]▁", self.b.id_to_piece(i)) for i in range(self.b.vocab_size()))
+        self.known: dict[str, Window] = {}
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _windows(self, text: str) -> tuple[int, int, list[tuple[bytes, bytes]]]:
-        """The numbers of tokens, and the id tuples between the places where marked tokens of both begin."""
-        a_ids, b_ids = self.a.encode_ordinary(" " + text), self.b.encode(text)
-        whole = b" " + text.encode()
-        if not text or self.a.decode_bytes(a_ids) != whole or b"".join(map(self.b_tokens.bytes_of.__getitem__, b_ids)) != whole:
-            return 0, 0, []
-        a, b = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
-        (a_at, a_places), (b_at, b_places) = self.a_tokens.marked(a), self.b_tokens.marked(b)
-        _, in_a, in_b = np.intersect1d(a_places, b_places, assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = [*(a_at[in_a] * 4).tolist(), 4 * len(a)], [*(b_at[in_b] * 4).tolist(), 4 * len(b)]
-        a, b = a.tobytes(), b.tobytes()
-        return len(a_ids), len(b_ids), [(a[i:j], b[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
+    def _cut(self, text: str) -> list[str]:
+        """The windows of a text, each without the space before it."""
+        return [] if not text else ANCHOR.split(text) if self.anchored else [text]
+
+    def _learn(self, new: list[str]) -> None:
+        """Encodes and aligns windows, and remembers them. The byte-level tokenizer gives back any text."""
+        self.known.update(dict.fromkeys(new, LOST))
+        bytes_of, exact = self.b_tokens.bytes_of.__getitem__, {}
+        for window, b in zip(new, self.b.encode(new, num_threads=1)):
+            whole = " " + window
+            if b"".join(map(bytes_of, b)) == whole.encode():
+                exact[window] = self.a.encode_ordinary(whole), b
+        if exact:
+            self.known.update(zip(exact, aligned([*exact.values()], self.a_tokens, self.b_tokens)))
 
     def align(self, texts: list[str]) -> list[Alignment]:
         """How the tokens of each text correspond. New windows of all texts are aligned together.
@@ -149,16 +159,17 @@ class Aligner:
                 gc.enable()
 
     def _align(self, texts: list[str]) -> list[Alignment]:
-        cut = [self._windows(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := list(set().union(*[windows for *_, windows in cut]).difference(self.known)):
-            self.known.update(zip(new, aligned(new, self.a_tokens, self.b_tokens)))
+        cut = [self._cut(t) for t in texts]
+        needed = set().union(*cut)
+        if len(self.known) > REMEMBERED:  # frequent windows are mostly among those needed now
+            self.known = {window: self.known[window] for window in needed & self.known.keys()}
+        self._learn(list(needed.difference(self.known)))
         found = []
-        for n_a, n_b, windows in cut:
-            groups, counts, links = zip(*map(self.known.__getitem__, windows)) if windows else ((), (), ())
+        for windows in cut:
+            parts = [*zip(*map(self.known.__getitem__, windows))]
+            n_a, n_b, n_groups, groups, links = parts if parts and all(parts[0]) else [()] * 5
             codes = np.frombuffer(b"".join(links), np.int64)
-            found.append(Alignment(n_a, n_b, sum(counts), len(codes), ";".join(groups), *np.unique(codes, return_counts=True)))
+            found.append(Alignment(sum(n_a), sum(n_b), sum(n_groups), len(codes), ";".join(groups), *np.unique(codes, return_counts=True)))
         return found
 
 

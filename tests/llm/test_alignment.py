@@ -84,3 +84,17 @@ def test_no_documents(spark):
     table = spark.createDataFrame([(1, "a")], "doc_id int, text string").where(F.lit(False))
     found = alignment.alignments(table, os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
     assert alignment.with_support(found).count() == 0
+
+
+def test_words_seen_before_are_not_encoded_again(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = alignment.Aligner(os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
+    texts = ["known words", "words  known\n and ", "größe known words\x1c x", "  ", "a▁b known"]
+    assert aligner.anchored
+    found = aligner.align(texts)
+    encoded = []
+    monkeypatch.setattr(aligner, "_learn", encoded.extend)
+    assert aligner.align(["words known known"])[0].n_groups == 3 and not encoded
+    whole = alignment.Aligner(os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
+    whole.anchored = False  # as for a model with pieces of several words
+    assert [x[:5] for x in whole.align(texts)] == [x[:5] for x in found]
