@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from tabwise.jobs import modeling
@@ -40,6 +41,11 @@ def test_comparisons(spark, mid_dir, scaling):
     assert sorted(board, key=lambda m: board[m]["position"])[0] == first
 
 
+def test_logistic_regression_reads_dense_answers(spark, mid_dir):
+    rows = modeling.logistic_model(spark, mid_dir).transform(spark.read.parquet(f"{mid_dir}/survey_train.parquet").limit(200))
+    assert {type(r["features"]) for r in rows.select("features").collect()} == {DenseVector}
+
+
 def test_best_model_is_a_leaderboard_row(spark, mid_dir):
     best = modeling.select_best_model(spark, mid_dir).first()
     rows = modeling.compare_models(spark, mid_dir).collect()
